@@ -97,9 +97,9 @@ class BoostingParams:
     without a gain on the validation month end the search for the best round.
     """
 
-    max_rounds: int = 40
+    max_rounds: int = 25
     step_size: float = 0.3
-    max_depth: int = 6
+    max_depth: int = 5
     max_bins: int = 64
     min_instances_per_node: int = 20
     subsampling_rate: float = 1.0
@@ -111,4 +111,4 @@ class BoostingParams:
 
 OCCURRENCE_PARAMS = BoostingParams()
 MAGNITUDE_PARAMS = BoostingParams()
-BASELINE_PARAMS = BoostingParams(max_depth=5, step_size=0.3)
+BASELINE_PARAMS = BoostingParams(max_depth=4)

@@ -14,7 +14,7 @@ SALE_DATE_TEXT = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 def parse_sale_date(c: Column | str) -> Column:
     """Parse ``d.M.yyyy`` text to a date; other shapes and impossible dates give null."""
     text = F.col(c) if isinstance(c, str) else c
-    return F.when(text.rlike(SALE_DATE_TEXT), F.try_to_date(text, F.lit("d.M.yyyy")))
+    return F.when(text.rlike(SALE_DATE_TEXT), F.try_to_date(text, "d.M.yyyy"))
 
 
 def calendar_month(t: Column | str) -> Column:

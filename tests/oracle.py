@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -21,6 +22,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, pd.Timestamp):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if isinstance(v, float):
