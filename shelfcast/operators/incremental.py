@@ -100,11 +100,16 @@ def merge_new_sales(spark: SparkSession, sales: DataFrame, store: str, up_to=Non
             F.sum("units_sum").alias("units_sum"), F.sum("price_sum").alias("price_sum"),
             F.sum("n_rows").alias("n_rows"))
         merged.write.mode("overwrite").partitionBy(C.MONTH).parquet(f"{store}/data/run={run}")
-    spark.createDataFrame([(run, up_to, months)], COMMIT_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").json(f"{store}/commits/run={run}")
+    commit(spark, store, run, up_to, months)
     return int(stats["rows"] or 0)
 
 
+def commit(spark: SparkSession, store: str, run: int, watermark, months: list[int]) -> None:
+    """Make a run visible: write its one-row commit record (the last step of a run)."""
+    spark.createDataFrame([(run, watermark, months)], COMMIT_SCHEMA).coalesce(1) \
+        .write.mode("overwrite").json(f"{store}/commits/run={run}")
+
+
 def monthly_from_state(state: DataFrame) -> DataFrame:
     """Demand and mean price per key from the additive state."""
     return state.select(
