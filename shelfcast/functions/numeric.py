@@ -21,11 +21,12 @@ def parse_decimal(c: Column | str) -> Column:
     """Parse trimmed decimal text to double; null, NaN, empty or other text gives null.
 
     Spark's own string-to-double cast also accepts ``NaN``, ``Infinity`` and
-    suffixes such as ``1d``; the pattern gate rejects those first.
+    suffixes such as ``1d``; the pattern gate rejects those first, so the
+    result is never NaN. The expression is kept small because filters on it
+    are evaluated per conjunct.
     """
     text = F.trim(_col(c).cast("string"))
-    parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

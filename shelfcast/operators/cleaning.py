@@ -37,6 +37,9 @@ def price_in_range(c: Column | str = "item_price") -> Column:
 
 def units_in_range(c: Column | str = "item_cnt_day") -> Column:
     c = F.col(c) if isinstance(c, str) else c
+    if -C.UNITS_MIN == C.UNITS_MAX:
+        # One evaluation of the (parsed) value instead of two.
+        return F.abs(c) < F.lit(C.UNITS_MAX)
     return (c > F.lit(C.UNITS_MIN)) & (c < F.lit(C.UNITS_MAX))
 
 
@@ -54,12 +57,12 @@ def rejection_rule(price: str = "item_price", units: str = "item_cnt_day") -> Co
 
 
 def is_clean() -> Column:
-    """True for a typed row that passes every cleaning rule."""
-    return (
-        _keys_present()
-        & F.col("item_price").isNotNull() & F.col("item_cnt_day").isNotNull()
-        & price_in_range() & units_in_range()
-    )
+    """True for a typed row that passes every cleaning rule.
+
+    The range checks are false for a missing price or units, so they cover
+    the missing-value rules too (each conjunct re-evaluates the parse).
+    """
+    return _keys_present() & price_in_range() & units_in_range()
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:

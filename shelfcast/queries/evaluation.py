@@ -27,12 +27,15 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_latest(common.model_forecasts(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str, with_lag1: bool = False) -> DataFrame:
-    return scored_rows(_latest(spark, data_dir), common.monthly(spark, data_dir), with_lag1=with_lag1)
+def _scored(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None,
+            with_lag1: bool = False) -> DataFrame:
+    monthly = common.monthly(spark, data_dir) if monthly is None else monthly
+    return scored_rows(_latest(spark, data_dir), monthly, with_lag1=with_lag1)
 
 
-def _last_month(spark: SparkSession, data_dir: str):
-    return common.monthly(spark, data_dir).agg(F.max(C.MONTH)).scalar()
+def _last_month(monthly: DataFrame):
+    """The last labelled month, as a scalar subquery column."""
+    return monthly.agg(F.max(C.MONTH)).scalar()
 
 
 def latest_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def map_forecasts_to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     written with a header, ordered by ID, and read back.
     """
     latest = _latest(spark, data_dir)
-    month = _last_month(spark, data_dir)
+    month = _last_month(common.monthly(spark, data_dir))
     scores = latest.where((F.col("model") == F.lit(HURDLE)) & (F.col(C.MONTH) == month)).select(*C.PAIR, "yhat")
     sub = forecast_for_requests(common.requests(spark, data_dir), scores)
     return write_forecast_csv(spark, sub, run_dir(spark, "stored_forecast_file"))
@@ -98,7 +101,8 @@ SELECT model, date_block_num, stddev_pop(y - yhat) AS sigma FROM scored GROUP BY
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """80-bin residual histogram per model over the last labelled month."""
-    rows = _scored(spark, data_dir).where(F.col(C.MONTH) == _last_month(spark, data_dir))
+    m = common.monthly(spark, data_dir)
+    rows = _scored(spark, data_dir, m).where(F.col(C.MONTH) == _last_month(m))
     return ev.residual_histogram(rows, 80, by=("model",))
 
 
@@ -146,7 +150,7 @@ FROM mm, t"""
 def _both_models_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-month pairs forecast by both stored models, with actual y and last month's y."""
     monthly = common.monthly(spark, data_dir)
-    month = _last_month(spark, data_dir)
+    month = _last_month(monthly)
     wide = pairs_scored_by_all(_latest(spark, data_dir), month, (HURDLE, BASELINE))
     cur = monthly.where(F.col(C.MONTH) == month).select(*C.PAIR, F.col(C.TARGET).alias("y"))
     prev = monthly.where(F.col(C.MONTH) == month - F.lit(1)).select(*C.PAIR, F.col(C.TARGET).alias("lag1"))

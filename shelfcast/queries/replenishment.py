@@ -21,7 +21,7 @@ from shelfcast.queries.sql_common import SCORED, histogram_sql
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-month pairs with a stored hurdle forecast: y, the model forecast and lag1."""
     monthly = common.monthly(spark, data_dir)
-    month = _last_month(spark, data_dir)
+    month = _last_month(monthly)
     scores = _latest(spark, data_dir).where(
         (F.col("model") == F.lit(HURDLE)) & (F.col(C.MONTH) == month) & F.col("yhat").isNotNull()
     ).select(*C.PAIR, "yhat")
