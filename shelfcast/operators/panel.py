@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators.context import by_month_map, global_context, item_context, shop_context
+from shelfcast.session import shuffle_partitions
 
 ITEM_STATS = ("item_mean", "item_shops", "item_price_mean")
 SHOP_STATS = ("shop_mean", "shop_items")
@@ -100,13 +101,12 @@ def _pair_rows(monthly: DataFrame, pairs: DataFrame, with_context: bool) -> Data
     if with_context:
         item_maps = by_month_map(item_context(monthly), [C.ITEM], list(ITEM_STATS), "_item")
         shop_maps = by_month_map(shop_context(monthly), [C.SHOP], list(SHOP_STATS), "_shop")
-        base = (
-            base.join(item_maps, C.ITEM, "left")
-            .join(shop_maps, C.SHOP, "left")
-            # Re-key by the full pair so that the series window below runs on
-            # pair partitions even when a shop or item holds many pairs.
-            .repartition(*C.PAIR)
-        )
+        base = base.join(item_maps, C.ITEM, "left").join(shop_maps, C.SHOP, "left")
+    # Key the pair rows by the full pair, so that the series window runs on
+    # pair partitions even when a shop or item holds many pairs. The count is
+    # the session's shuffle partition count, not one derived from pair-level
+    # bytes: each pair row becomes one row per month below.
+    base = base.repartition(shuffle_partitions(pairs.sparkSession), *C.PAIR)
     return base.join(hist, list(C.PAIR), "left")
 
 

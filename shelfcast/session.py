@@ -26,6 +26,9 @@ def local_session(cores: int = 8, app: str = "shelfcast", shuffle_partitions: in
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Pair-level shuffles are small in bytes but each row becomes one row
+        # per month after them; a small minimum keeps the cores busy locally.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -38,6 +41,11 @@ def local_session(cores: int = 8, app: str = "shelfcast", shuffle_partitions: in
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, which a cluster sizes for its data volume."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
