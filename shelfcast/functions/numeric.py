@@ -12,21 +12,26 @@ from pyspark.sql import functions as F
 # (or a bare fraction), optional exponent. Anything else is not a number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The only characters decimal text may hold.
+DECIMAL_CHARS = "0123456789+-.eE"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Parse trimmed decimal text to double; null, NaN, empty or other text gives null.
-
-    Spark's own string-to-double cast also accepts ``NaN``, ``Infinity`` and
-    suffixes such as ``1d``; the pattern gate rejects those first, so the
-    result is never NaN. The expression is kept small because filters on it
-    are evaluated per conjunct.
+    """Parse trimmed decimal text (``DECIMAL_TEXT``) to double; anything else gives null.
+
+    Spark's string-to-double cast also accepts ``NaN``, ``Infinity``, hex
+    floats and suffixes such as ``1d``, all of which need a character outside
+    ``DECIMAL_CHARS``. So text made only of those characters that the cast
+    accepts is exactly the decimal grammar, and the gate is a character
+    translation instead of a regular expression: cleaning filters evaluate
+    the parse once per conjunct, on every row of the largest table.
     """
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(F.translate(text, DECIMAL_CHARS, "") == F.lit(""), text.try_cast("double"))
 
 
 def nan_to_null(c: Column | str) -> Column:

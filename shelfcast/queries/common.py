@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.monthly import monthly_from_raw, monthly_raw
 from shelfcast.operators.panel import build_panel, price_cap, requested_pairs
-from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.session import materialize
 from shelfcast.sources.tables import read_daily_sales, read_model_forecasts, read_requests
 
 
@@ -32,11 +32,11 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     Queries read it in several branches (history maps, context statistics,
     scalar subqueries for the horizon and the price cap) whose column-pruned
     plans differ, so without materialising it each branch would rescan and
-    re-clean the raw daily sales. The checkpoint is a reliable one in the
-    session's checkpoint folder, so it also cuts lineage back to the raw scan.
+    re-clean the raw daily sales. It is written as a Parquet table under the
+    work folder, which cuts lineage back to the raw scan and lets each branch
+    read only its columns.
     """
-    ensure_checkpoint_dir(spark)
-    return monthly_from_raw(sales(spark, data_dir)).checkpoint()
+    return materialize(monthly_from_raw(sales(spark, data_dir)), "monthly_demand")
 
 
 def raw_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "shelfcast.work.dir"
 
@@ -88,3 +88,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a named job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the work folder and read it back.
+
+    Used for an intermediate that several branches of one job read: the
+    branches then share one computation, the lineage is cut (the folder is
+    on shared storage, so losing an executor loses nothing), and unlike a
+    checkpoint each branch reads only its columns and pushes its filters.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
