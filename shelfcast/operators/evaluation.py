@@ -1,8 +1,8 @@
 """Forecast accuracy measures over any table with actual ``y`` and forecast ``yhat``.
 
 All measures are aggregations grouped by the caller's keys (model, month),
-computed with partial aggregation; quantile bins use exact percentiles whose
-per-group state is a value -> count map.
+computed with partial aggregation; quantile bins use exact quantiles found by
+bracketed selection, so no group's forecasts are gathered in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators.histogram import histogram
+from shelfcast.operators.quantiles import quantile_array
 
 
 def _res():
@@ -54,8 +55,8 @@ def decile_calibration(df: DataFrame, by=("model", C.MONTH), bins: int = 10) ->
     """
     by = list(by)
     rows = df.where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
-    qs = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
-    edges = rows.groupBy(*by).agg(F.array_distinct(F.percentile("yhat", qs)).alias("_e"))
+    qs = [i / bins for i in range(bins + 1)]
+    edges = quantile_array(rows, "yhat", qs, by=by).select(*by, F.array_distinct("_q").alias("_e"))
     # Inner edges decide the bin: the count of inner edges strictly below yhat.
     edges = edges.select(
         *by, "_e",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators.context import by_month_map, global_context, item_context, shop_context
+from shelfcast.operators.quantiles import quantile_array
 from shelfcast.session import shuffle_partitions
 
 ITEM_STATS = ("item_mean", "item_shops", "item_price_mean")
@@ -73,12 +74,13 @@ def price_values(monthly: DataFrame, pairs: DataFrame) -> DataFrame:
 def price_cap(monthly: DataFrame, pairs: DataFrame, q: float = C.PRICE_CAP_Q) -> DataFrame:
     """One row ``cap``: the interpolated q-quantile of the panel's observed prices, 0 if none.
 
-    Spark's exact percentile keeps a value -> count map per partition and
-    merges them, so memory follows the number of distinct prices, not rows.
-    ``approx_price_cap`` is the bounded-memory alternative for huge catalogues.
+    Mean prices are continuous, so the quantile is found by bracketed
+    selection (``quantile_array``), which never holds all distinct prices in
+    one task. ``approx_price_cap`` is the one-pass sketch alternative.
     """
     vals = price_values(monthly, pairs)
-    return vals.agg(F.coalesce(F.percentile(C.PRICE_MEAN, F.lit(q)), F.lit(0.0)).alias("cap"))
+    qa = quantile_array(vals, C.PRICE_MEAN, [q])
+    return qa.select(F.coalesce(F.try_element_at("_q", F.lit(1)), F.lit(0.0)).alias("cap"))
 
 
 def approx_price_cap(monthly: DataFrame, pairs: DataFrame, q: float = C.PRICE_CAP_Q,

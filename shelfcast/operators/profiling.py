@@ -15,6 +15,7 @@ from shelfcast import config as C
 from shelfcast.functions.dates import calendar_month, calendar_year, parse_sale_date
 from shelfcast.functions.numeric import clip, parse_decimal
 from shelfcast.operators.histogram import exact_quantiles, histogram
+from shelfcast.operators.quantiles import quantile_array
 
 NUMERIC_SALES_COLS = ("date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day")
 TEXT_NUMBER_COLS = ("item_price", "item_cnt_day")
@@ -84,7 +85,7 @@ def price_histogram(sales: DataFrame, bins: int = 100) -> DataFrame:
 def capped_price_histogram(sales: DataFrame, q: float = 0.99, bins: int = 100) -> DataFrame:
     """Histogram of prices after capping them at their own interpolated q-quantile."""
     prices = sales.select(parse_decimal("item_price").alias("p")).where(F.col("p").isNotNull())
-    cap = prices.agg(F.percentile("p", F.lit(q))).scalar()
+    cap = quantile_array(prices, "p", [q]).select(F.try_element_at("_q", F.lit(1))).scalar()
     return histogram(prices, F.when(F.col("p") > cap, cap).otherwise(F.col("p")), bins)
 
 
