@@ -1,0 +1,29 @@
+"""Joining a large table with a small per-group table (ranges, edges, brackets).
+
+Such tables hold one row per group, and groups are often few (a model label,
+a month). A shuffle join would then hash every large-table row by a handful
+of keys and put each group in one task, so these joins must broadcast. The
+table's size still comes from the data, so it is checked: the table is
+written once to the work folder, counted, and broadcast only under a row
+bound; above it the join stays a shuffle join, which many groups spread.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.session import materialize
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, name: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` written once and marked for broadcast when it has at most ``max_rows`` rows."""
+    table = materialize(small, name)
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A stored table marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(table) if table.count() <= max_rows else table

@@ -16,8 +16,8 @@ values at 0-based ranks ``floor((n - 1) q)`` and the next) by selection:
 3. A window over each bracket's cells (at most ``max(accuracy, 6 n /
    accuracy)`` distinct values) finds the values at the two ranks.
 
-The bracket table has one row per group and quantile; it is broadcast only
-when it has at most ``MAX_BROADCAST_BRACKETS`` rows, else joined as a table.
+The bracket table has one row per group and quantile; it is broadcast under
+a checked size bound (``bounded_broadcast``).
 """
 
 from __future__ import annotations
@@ -25,17 +25,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.operators.joins import bounded_broadcast
 
 DEFAULT_ACCURACY = 10_000
-MAX_BROADCAST_BRACKETS = 200_000
 
 
 def quantile_array(df: DataFrame, value: str, qs, by=(), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row per group with at least one non-null value: ``by`` columns and ``_q``, the quantiles in order."""
     by = list(by)
     qs = [float(q) for q in qs]
-    spark = df.sparkSession
     eps = 1.0 / accuracy
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     grouped = vals.groupBy(*by) if by else vals.groupBy()
@@ -57,15 +55,7 @@ def quantile_array(df: DataFrame, value: str, qs, by=(), accuracy: int = DEFAULT
         F.when(small, F.col("_min")).otherwise(F.col("_alo")[F.col("_s.i")].cast("double")).alias("_lo"),
         F.when(small, F.col("_max")).otherwise(F.col("_ahi")[F.col("_s.i")].cast("double")).alias("_hi"),
     )
-    # The bracket table is small when there are few groups: fetch at most the
-    # broadcast limit of rows and broadcast them; otherwise join it as a table.
-    head = brackets.limit(MAX_BROADCAST_BRACKETS + 1).collect()
-    if len(head) <= MAX_BROADCAST_BRACKETS:
-        side = F.broadcast(spark.createDataFrame(head, brackets.schema) if head
-                           else spark.createDataFrame([], brackets.schema))
-    else:
-        ensure_checkpoint_dir(spark)
-        side = brackets.checkpoint()
+    side = bounded_broadcast(brackets, "quantile_brackets")
     cond = [vals[c].eqNullSafe(side[c]) for c in by] + [F.col("_v") <= F.col("_hi")]
     matched = vals.join(side, cond).select(
         *[vals[c].alias(c) for c in by], "_i", "_k", "_frac",
