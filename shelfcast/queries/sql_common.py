@@ -1,4 +1,4 @@
-"""SQL building blocks (DuckDB dialect) for the reference queries that test the jobs.
+"""SQL building blocks (DuckDB dialect) for the statements that state what each job returns.
 
 Each block is a common table expression over the raw tables registered as
 views ``daily_sales``, ``forecast_requests`` and ``model_forecasts``.
