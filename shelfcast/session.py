@@ -29,6 +29,10 @@ def local_session(cores: int = 8, app: str = "shelfcast", shuffle_partitions: in
         # Pair-level shuffles are small in bytes but each row becomes one row
         # per month after them; a small minimum keeps the cores busy locally.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        # The streaming roll-up keeps one state row per (month, shop, item);
+        # RocksDB holds it on local disk instead of the executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
