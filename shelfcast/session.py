@@ -2,7 +2,7 @@
 
 Jobs that write tables, checkpoints or models put them under one work folder.
 On a cluster that folder must be shared storage, so it comes from the session:
-``shelfcast.work.dir`` if set, else ``spark.checkpoint.dir``. Only a local
+``spark.shelfcast.work.dir`` if set, else ``spark.checkpoint.dir``. Only a local
 session without either setting gets a fresh temporary folder.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "shelfcast.work.dir"
+WORK_DIR_CONF = "spark.shelfcast.work.dir"
 
 
 def local_session(cores: int = 8, app: str = "shelfcast", shuffle_partitions: int | None = None,
@@ -57,7 +57,7 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for the tables, checkpoints and models a job writes.
 
-    Reads ``shelfcast.work.dir``, then ``spark.checkpoint.dir``. A local
+    Reads ``spark.shelfcast.work.dir``, then ``spark.checkpoint.dir``. A local
     session with neither gets a new temporary folder, recorded in the session
     so that later calls agree. A cluster session with neither is an error:
     a machine-local folder would not survive the loss of an executor.
@@ -74,7 +74,7 @@ def work_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     else:
         raise RuntimeError(
-            "Set spark.checkpoint.dir (or shelfcast.work.dir) to a shared folder: "
+            "Set spark.checkpoint.dir (or spark.shelfcast.work.dir) to a shared folder: "
             "jobs write tables and checkpoints there."
         )
     conf.set(WORK_DIR_CONF, root)
@@ -105,4 +105,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.made_in = path
+    return table
+
+
+def remove_made(table: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned, once nothing reads it any more."""
+    path = table.__dict__.pop("made_in", None)
+    if path:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

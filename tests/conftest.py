@@ -18,7 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="shelfcast-tests-")
     session = local_session(cores=4, app="shelfcast-tests", shuffle_partitions=4, extra={
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "shelfcast.work.dir": f"{scratch}/work",
+        "spark.shelfcast.work.dir": f"{scratch}/work",
     })
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
