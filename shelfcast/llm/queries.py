@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, mixing, quality, secrets, simhash
+from shelfcast.llm import (
+    decontamination, language_model, licenses, mixing, quality, secrets, simhash, tokens, toxicity, warc)
+from shelfcast.session import run_dir
+
+TOKEN_LIMIT = 1024
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,6 +20,47 @@ def sha256_hex(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def id_hash(modulus: int) -> Column:
+    """A document's share of a split by id: the CRC of the id as text, modulo ``modulus``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        tokens.token_count(spark, F.col("text")).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and return what the archives hold of each."""
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose notices or texts every document holds, with the best likeness of each."""
+    return licenses.find_licenses(read(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by word frequencies and by partial matching, learned from six in seven."""
+    return language_model.score_texts(read(spark, data_dir, "documents"), held_out=id_hash(7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones in four of five parts."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    training = read(spark, data_dir, "labels").where(id_hash(5) != 0).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs, training)
+    return toxicity.toxicity_score(model, docs).select(
+        "doc_id", (id_hash(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether its own text and its source let it stay."""
     return quality.judge_documents(read(spark, data_dir, "documents")).select("doc_id", "quality.*")
