@@ -11,6 +11,7 @@ place, it is widened.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -23,7 +24,10 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 9
 #: Characters that rules for splitting look ahead at most, besides added tokens.
 LOOKAHEAD_CHARS = 4
-CHARS_AT_ONCE = 1 << 20
+#: No token reaches over the end of a word, so texts can be cut where white space follows one.
+WORD_START = re.compile(r"(?<=\S)(?=[ \t\n\r\f\v])")
+MAX_KNOWN_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 
 
 def default_tokenizer_path() -> str:
@@ -63,33 +67,23 @@ def count_long_text(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, o
     return total + left.n_tokens - left.tokens.get(joined, 0)
 
 
-def count_texts(tokenizer: Tokenizer, texts: list[str], chunk: int = CHUNK_CHARS) -> list[int]:
-    counts, waiting, chars = [0] * len(texts), [], 0
-
-    def encode() -> None:
-        for i, encoded in zip(waiting, tokenizer.encode_batch_fast([texts[i] for i in waiting], add_special_tokens=False)):
-            counts[i] = len(encoded)
-        waiting.clear()
-
-    for i, text in enumerate(texts):
-        if len(text) > chunk:
-            counts[i] = count_long_text(tokenizer, text, chunk)
-            continue
-        waiting.append(i)
-        chars += len(text)
-        if chars > CHARS_AT_ONCE:
-            encode()
-            chars = 0
-    encode()
-    return counts
+def count_texts(tokenizer: Tokenizer, texts: list[str], known: dict[str, int], chunk: int = CHUNK_CHARS) -> list[int]:
+    """Numbers of tokens of texts. Words repeat, so each is encoded once and kept in ``known``."""
+    if len(known) > MAX_KNOWN_WORDS:
+        known.clear()
+    words = [[] if len(text) > chunk else WORD_START.split(text) for text in texts]
+    new = list(set().union(*words).difference(known))
+    known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    return [count_long_text(tokenizer, text, chunk) if len(text) > chunk else sum(map(known.__getitem__, own))
+            for text, own in zip(texts, words)]
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None = None,
                 chunk_chars: int = CHUNK_CHARS) -> Column:
     """Number of tokens of a text, as its tokenizer gives for the whole text.
 
-    ``tokenizer_path`` names a file of the ``tokenizers`` library; it is read
-    here and sent to the executors. No begin, end or other special tokens are
+    ``tokenizer_path`` names a file of the ``tokenizers`` library whose tokens
+    end where a word does; it is read here and sent to the executors. No begin, end or other special tokens are
     added; their strings inside a text count as the tokenizer's default has it.
     Null and empty texts have no tokens.
     """
@@ -101,7 +95,12 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for texts in batches:
-            yield pa.array(count_texts(tokenizer, [t or "" for t in texts.to_pylist()], chunk_chars), pa.int64())
+        known: dict[str, int] = {}
+        for batch in batches:
+            counts = []
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.slice(start, TEXTS_AT_ONCE).to_pylist()]
+                counts += count_texts(tokenizer, texts, known, chunk_chars)
+            yield pa.array(counts, pa.int64())
 
     return count(text)

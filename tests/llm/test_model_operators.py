@@ -23,12 +23,13 @@ from shelfcast.llm import language_model, licenses, tokens, toxicity, warc
 def test_spliced_counts_equal_whole_texts():
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer_path())
     rng = random.Random(2)
-    parts = ["ab", "  ", "\n", " ", "'re", "é日", "<|endoftext|>", "<|endof", "x" * 30, "12", "?!", " \t ", "　", "👩‍🚀"]
+    parts = ["ab", "  ", "\n", " ", "'re", "é日", "<|endoftext|>", "<|endof", "x" * 30, "12", "?!", " \t ", "　", "👩‍🚀", "\x1c", "\x85", "\u200b", "\xa0"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(50, 400))) for _ in range(200)]
     texts += ["a" * 3000, " " * 3000 + "a", "é" * 2000, "<|endoftext|>" * 50]
     for text in texts:
         whole = len(tokenizer.encode(text, add_special_tokens=False))
         assert tokens.count_long_text(tokenizer, text, rng.choice([40, 64, 200]), rng.choice([8, 16])) == whole
+        assert tokens.count_texts(tokenizer, [text], {}) == [whole]
 
 
 def test_token_counts_of_rows(spark):
