@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators.histogram import histogram
-from shelfcast.operators.joins import bounded_broadcast
+from shelfcast.session import materialize
 from shelfcast.operators.quantiles import quantile_array
 
 
@@ -64,7 +64,7 @@ def decile_calibration(df: DataFrame, by=("model", C.MONTH), bins: int = 10) ->
         F.when(F.size("_e") > F.lit(2), F.slice("_e", 2, F.size("_e") - F.lit(2)))
         .otherwise(F.array().cast("array<double>")).alias("_inner"),
     )
-    edges = bounded_broadcast(edges, "decile_edges")
+    edges = materialize(edges, "decile_edges")
     binned = rows.join(edges, by).select(
         *by, "y", "yhat",
         F.size(F.filter("_inner", lambda e: e < F.col("yhat"))).alias("bin"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import bounded_broadcast
+from shelfcast.session import materialize
 
 
 def _value(c: Column | str) -> Column:
@@ -36,8 +36,8 @@ def histogram(df: DataFrame, value: Column | str, bins: int, by: tuple[str, ...]
         F.when(same, F.col("_max") + F.lit(0.5)).otherwise(F.col("_max")).alias("_hi"),
     )
     if by:
-        # One range row per group, broadcast under a checked size bound.
-        binned = vals.join(bounded_broadcast(rng, "histogram_ranges"), by)
+        # One range row per group, written so that Spark knows its size.
+        binned = vals.join(materialize(rng, "histogram_ranges"), by)
         lo, hi = F.col("_lo"), F.col("_hi")
     else:
         # A global range is a pair of scalar subqueries, evaluated once.

@@ -3,7 +3,9 @@
 Each run merges daily sales loaded since the last committed load time. The
 table keeps additive state per (month, shop, item): the unit sum, the price
 sum and the row count, from which demand (clipped after summing everything
-ever merged) and the mean price follow. A run rewrites only the months its
+ever merged) and the mean price follow. More rows may arrive later with the
+committed load time itself, so the state of rows at that time is kept apart:
+the next run reads those rows again and replaces it. A run rewrites only the months its
 new rows touch, into a folder of its own, and commits by writing a small
 record last:
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfcast import config as C
 from shelfcast.functions.numeric import clip
 from shelfcast.operators.cleaning import clean_sales
+from shelfcast.session import materialize, remove_made
 
 KEYS = (C.MONTH, C.SHOP, C.ITEM)
 COMMIT_SCHEMA = "run int, watermark timestamp, months array<int>"
@@ -37,18 +40,18 @@ def _commits(spark: SparkSession, store: str) -> list:
     return sorted(rows, key=lambda r: r["run"])
 
 
-def last_watermark(spark: SparkSession, store: str):
-    """Load time up to which rows have been merged (None before the first run)."""
-    commits = _commits(spark, store)
-    return commits[-1]["watermark"] if commits else None
+#: Sums over rows loaded before the committed time, and over those loaded at it.
+SETTLED = ("units_sum", "price_sum", "n_rows")
+OPEN = ("units_open", "price_open", "n_open")
 
 
-def additive_state(clean: DataFrame) -> DataFrame:
-    """Per (month, shop, item): unit sum, price sum and row count of clean rows."""
+def additive_state(clean: DataFrame, watermark) -> DataFrame:
+    """Per (month, shop, item): unit sum, price sum and row count, apart for rows loaded at ``watermark``."""
+    at_mark = F.col("loaded_at") == F.lit(watermark)
+    values = (F.col("item_cnt_day"), F.col("item_price"), F.lit(1))
     return clean.groupBy(*KEYS).agg(
-        F.sum("item_cnt_day").alias("units_sum"),
-        F.sum("item_price").alias("price_sum"),
-        F.count(F.lit(1)).alias("n_rows"),
+        *[F.sum(F.when(at_mark, 0).otherwise(v)).alias(name) for name, v in zip(SETTLED, values)],
+        *[F.sum(F.when(at_mark, v).otherwise(0)).alias(name) for name, v in zip(OPEN, values)],
     )
 
 
@@ -70,38 +73,43 @@ def read_state(spark: SparkSession, store: str, months: list[int] | None = None)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(F.col(C.MONTH).cast("int"), C.SHOP, C.ITEM, "units_sum", "price_sum", "n_rows")
+    return out.select(F.col(C.MONTH).cast("int"), C.SHOP, C.ITEM, *SETTLED, *OPEN)
 
 
 def merge_new_sales(spark: SparkSession, sales: DataFrame, store: str, up_to=None) -> int:
-    """Merge rows loaded after the last watermark (and at or before ``up_to``); return rows merged.
+    """Merge rows loaded since the last watermark (and at or before ``up_to``); return rows merged for the first time.
 
-    The months touched by the new rows are a short list (one entry per month
-    of history), the only thing collected besides the row count.
+    ``sales`` must still hold the rows loaded at the last watermark, since they
+    are read again. The months touched by the new rows are a short list (one
+    entry per month of history), the only thing collected besides row counts.
     """
     commits = _commits(spark, store)
     run = commits[-1]["run"] + 1 if commits else 1
     mark = commits[-1]["watermark"] if commits else None
     new = sales
     if mark is not None:
-        new = new.where(F.col("loaded_at") > F.lit(mark))
+        new = new.where(F.col("loaded_at") >= F.lit(mark))
     if up_to is not None:
         new = new.where(F.col("loaded_at") <= F.lit(up_to))
-    delta = additive_state(clean_sales(new)).checkpoint()
-    stats = delta.agg(F.collect_set(C.MONTH).alias("months"), F.sum("n_rows").alias("rows")).first()
-    months = sorted(int(m) for m in (stats["months"] or []))
     if up_to is None:
         top = new.agg(F.max("loaded_at")).first()[0]
         up_to = top if top is not None else mark
+    delta = materialize(additive_state(clean_sales(new), up_to), "new_sales")
+    stats = delta.agg(F.collect_set(C.MONTH).alias("months"),
+                      F.sum(F.col("n_rows") + F.col("n_open")).alias("rows")).first()
+    months = sorted(int(m) for m in (stats["months"] or []))
+    again = 0
     if months:
         current = read_state(spark, store, months)
-        both = delta if current is None else delta.unionByName(current)
-        merged = both.groupBy(*KEYS).agg(
-            F.sum("units_sum").alias("units_sum"), F.sum("price_sum").alias("price_sum"),
-            F.sum("n_rows").alias("n_rows"))
+        both = delta
+        if current is not None:
+            again = current.agg(F.sum("n_open")).first()[0] or 0
+            both = delta.unionByName(current.select(*KEYS, *SETTLED), allowMissingColumns=True)
+        merged = both.groupBy(*KEYS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*SETTLED, *OPEN)])
         merged.write.mode("overwrite").partitionBy(C.MONTH).parquet(f"{store}/data/run={run}")
     commit(spark, store, run, up_to, months)
-    return int(stats["rows"] or 0)
+    remove_made(delta)
+    return int(stats["rows"] or 0) - again
 
 
 def commit(spark: SparkSession, store: str, run: int, watermark, months: list[int]) -> None:
@@ -114,9 +122,9 @@ def monthly_from_state(state: DataFrame) -> DataFrame:
     """Demand and mean price per key from the additive state."""
     return state.select(
         *KEYS,
-        clip("units_sum", C.CLIP_LO, C.CLIP_HI).alias(C.TARGET),
-        (F.col("price_sum") / F.col("n_rows")).alias(C.PRICE_MEAN),
-        F.col("n_rows").cast("bigint"),
+        clip(F.col("units_sum") + F.col("units_open"), C.CLIP_LO, C.CLIP_HI).alias(C.TARGET),
+        ((F.col("price_sum") + F.col("price_open")) / (F.col("n_rows") + F.col("n_open"))).alias(C.PRICE_MEAN),
+        (F.col("n_rows") + F.col("n_open")).cast("bigint").alias("n_rows"),
     )
 
 

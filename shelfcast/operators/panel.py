@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators.context import by_month_map, global_context, item_context, shop_context
-from shelfcast.operators.joins import bounded_broadcast
 from shelfcast.operators.quantiles import quantile_array
-from shelfcast.session import shuffle_partitions
+from shelfcast.session import materialize, shuffle_partitions
 
 ITEM_STATS = ("item_mean", "item_shops", "item_price_mean")
 SHOP_STATS = ("shop_mean", "shop_items")
@@ -102,11 +101,10 @@ def _pair_rows(monthly: DataFrame, pairs: DataFrame, with_context: bool) -> Data
     )
     base = pairs.select(*C.PAIR)
     if with_context:
-        # One row per item or shop; shops are few, so a shuffle join on the
-        # shop would put each shop's pairs in one task. Broadcast when small.
-        item_maps = bounded_broadcast(
+        # Written first, so that Spark knows their sizes when it picks the joins.
+        item_maps = materialize(
             by_month_map(item_context(monthly), [C.ITEM], list(ITEM_STATS), "_item"), "item_context")
-        shop_maps = bounded_broadcast(
+        shop_maps = materialize(
             by_month_map(shop_context(monthly), [C.SHOP], list(SHOP_STATS), "_shop"), "shop_context")
         base = base.join(item_maps, C.ITEM, "left").join(shop_maps, C.SHOP, "left")
     # Key the pair rows by the full pair, so that the series window runs on

@@ -8,7 +8,7 @@ aggregation pass and unpivoted afterwards, so a profile costs one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
@@ -218,6 +218,30 @@ def pair_recency(monthly_raw: DataFrame) -> DataFrame:
     )
 
 
+def recency_histogram(monthly_raw: DataFrame, most: int = 24) -> DataFrame:
+    """Pairs per number of months since the last sale; the last row also counts longer ones."""
+    counts = pair_recency(monthly_raw).groupBy(F.least("recency", F.lit(most)).alias("recency")).agg(F.count("*").alias("n"))
+    months = monthly_raw.sparkSession.range(most + 1).select(F.col("id").cast("int").alias("recency"))
+    return months.join(counts, "recency", "left").select("recency", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def demand_class(monthly: DataFrame, pairs: DataFrame, last_month: Column) -> DataFrame:
+    """Each pair's demand pattern, from how often it sells and how much its sales vary.
+
+    ``interval`` is the months from the first selling month through ``last_month``
+    per selling month; ``cv2`` the squared variation of the selling months' demand.
+    """
+    sold = monthly.where(F.col(C.TARGET) > 0).groupBy(*C.PAIR).agg(
+        F.min(C.MONTH).alias("_first"), F.count("*").alias("_k"),
+        F.pow(F.stddev_pop(C.TARGET) / F.avg(C.TARGET), F.lit(2)).alias("cv2"))
+    interval, steady = F.round("interval", 6), F.round("cv2", 6) < 0.49
+    return pairs.select(*C.PAIR).join(sold, list(C.PAIR), "left").withColumn(
+        "interval", (last_month - F.col("_first") + 1) / F.col("_k")).select(
+        *C.PAIR, "interval", "cv2",
+        F.when(F.col("_k").isNull(), "no_sales").when(interval < 1.32, F.when(steady, "smooth").otherwise("erratic"))
+        .otherwise(F.when(steady, "intermittent").otherwise("lumpy")).alias("demand_class"))
+
+
 def monthly_quantiles(monthly_raw: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Per month: interpolated quantiles of unclipped monthly pair demand."""
     names = tuple(f"q{int(round(q * 100))}" for q in qs)

@@ -16,8 +16,8 @@ values at 0-based ranks ``floor((n - 1) q)`` and the next) by selection:
 3. A window over each bracket's cells (at most ``max(accuracy, 6 n /
    accuracy)`` distinct values) finds the values at the two ranks.
 
-The bracket table has one row per group and quantile; it is broadcast under
-a checked size bound (``bounded_broadcast``).
+The bracket table has one row per group and quantile; it is written
+first, so that Spark knows its size when it picks the join.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import bounded_broadcast
+from shelfcast.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 
@@ -55,7 +55,7 @@ def quantile_array(df: DataFrame, value: str, qs, by=(), accuracy: int = DEFAULT
         F.when(small, F.col("_min")).otherwise(F.col("_alo")[F.col("_s.i")].cast("double")).alias("_lo"),
         F.when(small, F.col("_max")).otherwise(F.col("_ahi")[F.col("_s.i")].cast("double")).alias("_hi"),
     )
-    side = bounded_broadcast(brackets, "quantile_brackets")
+    side = materialize(brackets, "quantile_brackets")
     cond = [vals[c].eqNullSafe(side[c]) for c in by] + [F.col("_v") <= F.col("_hi")]
     matched = vals.join(side, cond).select(
         *[vals[c].alias(c) for c in by], "_i", "_k", "_frac",

@@ -1,13 +1,15 @@
 """Shared inputs of the queries: cleaned sales, monthly demand and the requested panel.
 
 Each query is a function of ``(spark, data_dir)`` that reads the workload's
-tables from ``data_dir`` and returns a lazy DataFrame.
+tables from ``data_dir`` and returns a DataFrame. Most write tables to the
+work folder while they build it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.monthly import monthly_from_raw, monthly_raw
 from shelfcast.operators.panel import build_panel, price_cap, requested_pairs
 from shelfcast.session import materialize
@@ -39,6 +41,11 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(monthly_from_raw(sales(spark, data_dir)), "monthly_demand")
 
 
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily sales; enough to find the months, without a roll-up or a shuffle of rows."""
+    return clean_sales(sales(spark, data_dir))
+
+
 def raw_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfiltered profiling roll-up."""
     return monthly_raw(sales(spark, data_dir))

@@ -16,7 +16,7 @@ from shelfcast.operators.forecasts import (
 )
 from shelfcast.queries import common
 from shelfcast.queries.sql_common import LATEST_FORECASTS, MONTHLY, SCORED, histogram_sql
-from shelfcast.session import run_dir
+from shelfcast.session import materialize, run_dir
 from shelfcast.sources.outputs import write_forecast_csv
 
 HURDLE = "hurdle_gbt"
@@ -53,20 +53,19 @@ SELECT model, date_block_num, shop_id, item_id, forecast_id, p_sale, units_if_sa
 def map_forecasts_to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored month-33 hurdle forecasts mapped to every request, 0 where there is none.
 
-    The month is the last labelled month of the sales. The forecast file is
-    written with a header, ordered by ID, and read back.
+    The month is the last one forecast. The forecast file is written with a
+    header, ordered by ID, and read back.
     """
     latest = _latest(spark, data_dir)
-    month = _last_month(common.monthly(spark, data_dir))
+    month = common.model_forecasts(spark, data_dir).agg(F.max(C.MONTH)).scalar()
     scores = latest.where((F.col("model") == F.lit(HURDLE)) & (F.col(C.MONTH) == month)).select(*C.PAIR, "yhat")
     sub = forecast_for_requests(common.requests(spark, data_dir), scores)
     return write_forecast_csv(spark, sub, run_dir(spark, "stored_forecast_file"))
 
 
-MAP_FORECASTS_TO_REQUESTS_SQL = f"""WITH {MONTHLY},
-{LATEST_FORECASTS},
+MAP_FORECASTS_TO_REQUESTS_SQL = f"""WITH {LATEST_FORECASTS},
 s AS (SELECT shop_id, item_id, yhat FROM latest_n
-      WHERE model = 'hurdle_gbt' AND date_block_num = (SELECT max(date_block_num) FROM monthly))
+      WHERE model = 'hurdle_gbt' AND date_block_num = (SELECT max(date_block_num) FROM model_forecasts))
 SELECT r.ID, CASE WHEN s.yhat IS NULL THEN 0.0 WHEN s.yhat < 0 THEN 0.0 WHEN s.yhat > 20 THEN 20.0
                   ELSE s.yhat END AS item_cnt_month
 FROM forecast_requests r LEFT JOIN s ON s.shop_id = r.shop_id AND s.item_id = r.item_id"""
@@ -158,6 +157,22 @@ def _both_models_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumns({"y": F.coalesce("y", F.lit(0.0)), "lag1": F.coalesce("lag1", F.lit(0.0))}))
 
 
+def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (pair, forecast, y, yhat) of both stored models and last-month demand on the same pairs."""
+    return materialize(ev.unpivot_forecasts(_both_models_last_month(spark, data_dir),
+                                            {HURDLE: HURDLE, BASELINE: BASELINE, "lag1": "lag1"}), "compared_forecasts")
+
+
+def compare_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual against mean forecast by deciles of each forecast, all on the same last-month pairs."""
+    return ev.decile_calibration(_compared(spark, data_dir), by=("forecast",)).withColumnRenamed("yhat_mean", "forecast_mean")
+
+
+def compare_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each forecast tracks peaks: means above demand thresholds, all on the same last-month pairs."""
+    return ev.tail_report(_compared(spark, data_dir), by=("forecast",)).withColumnRenamed("mean_yhat", "mean_forecast")
+
+
 def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and bias of both stored models and last-month demand on the same last-month pairs."""
     wide = _both_models_last_month(spark, data_dir)
@@ -180,6 +195,28 @@ l AS (SELECT 'hurdle_gbt' AS forecast, y, hurdle AS yhat FROM both_m UNION ALL
 SELECT forecast, count(*) AS n, sqrt(avg((yhat - y) * (yhat - y))) AS rmse, avg(y - yhat) AS bias FROM l GROUP BY 1"""
 
 
+_COMPARED = f"""{_BOTH_MODELS},
+l AS (SELECT 'hurdle_gbt' AS forecast, y, hurdle AS yhat FROM both_m UNION ALL
+      SELECT 'baseline_gbt', y, baseline FROM both_m UNION ALL
+      SELECT 'lag1', y, lag1 FROM both_m)"""
+
+COMPARE_PEAK_DEMAND_SQL = f"""WITH {_COMPARED},
+t AS (SELECT unnest([0.0, 5.0, 10.0, 15.0]) AS thr)
+SELECT forecast, thr, count(*) FILTER (WHERE y >= thr) AS n, avg(y) FILTER (WHERE y >= thr) AS mean_y,
+       avg(yhat) FILTER (WHERE y >= thr) AS mean_forecast
+FROM l, t GROUP BY 1, 2"""
+
+COMPARE_CALIBRATION_SQL = f"""WITH {_COMPARED},
+e AS (SELECT forecast, list_sort(list_distinct(quantile_cont(
+             yhat, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS ed FROM l GROUP BY 1),
+b AS (SELECT forecast, y, yhat, len(list_filter(ed[2:len(ed) - 1], lambda x: x < yhat)) AS bin FROM l JOIN e USING (forecast)),
+st AS (SELECT forecast, bin, count(*) AS n, avg(y) AS y_mean, avg(yhat) AS forecast_mean FROM b GROUP BY 1, 2),
+g AS (SELECT forecast, ed, unnest(range(0, greatest(len(ed) - 1, 1))) AS bin FROM e)
+SELECT g.forecast, g.bin::INT AS bin, g.ed[g.bin + 1] AS lower, g.ed[least(g.bin + 2, len(g.ed))] AS upper,
+       coalesce(st.n, 0)::BIGINT AS n, st.y_mean, st.forecast_mean
+FROM g LEFT JOIN st USING (forecast, bin)"""
+
+
 def evaluate_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole evaluation job: accuracy of each stored model per month, and of last-month demand.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast import config as C
 from shelfcast.functions.dates import calendar_month, calendar_year, month_cos, month_sin
 from shelfcast.functions.numeric import clip
-from shelfcast.operators import cleaning, features, panel as P
+from shelfcast.operators import cleaning, features, panel as P, profiling
 from shelfcast.operators import context as ctx
 from shelfcast.operators.monthly import forecast_horizon as horizon_of
 from shelfcast.queries import common
@@ -66,7 +66,7 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also records them with the feature order in a manifest under the work folder.
     """
-    m = common.monthly(spark, data_dir)
+    m = common.clean(spark, data_dir)
     h = horizon_of(m).select(
         F.when(F.col("max_block").isNull(),
                F.raise_error(F.lit("No clean daily sales rows: cannot find the last labelled month.")))
@@ -151,7 +151,7 @@ FROM monthly GROUP BY date_block_num, shop_id"""
 
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested pair for every month 0..forecast month."""
-    m = common.monthly(spark, data_dir)
+    m = common.clean(spark, data_dir)
     pairs = P.requested_pairs(common.requests(spark, data_dir))
     return P.dense_grid(pairs, P.test_block_of(m))
 
@@ -197,7 +197,7 @@ LEFT JOIN s ON s.t = p.date_block_num AND s.shop_id = p.shop_id"""
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar month, year index and cyclic month encodings of months 0..forecast month."""
-    m = common.monthly(spark, data_dir)
+    m = common.clean(spark, data_dir)
     months = m.agg(F.max(C.MONTH).alias("_mx")).select(
         F.explode(F.sequence(F.lit(0), F.col("_mx") + F.lit(1))).alias(C.MONTH))
     month = calendar_month(C.MONTH)
@@ -464,3 +464,22 @@ SELECT r.ID, coalesce(m.item_cnt_month, 0.0) AS item_cnt_month
 FROM forecast_requests r
 LEFT JOIN monthly m ON m.shop_id = r.shop_id AND m.item_id = r.item_id
   AND m.date_block_num = (SELECT max(date_block_num) FROM monthly)"""
+
+
+def demand_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested pair as smooth, erratic, intermittent or lumpy."""
+    m = common.monthly(spark, data_dir)
+    return profiling.demand_class(m, P.requested_pairs(common.requests(spark, data_dir)), m.agg(F.max(C.MONTH)).scalar())
+
+
+DEMAND_CLASS_SQL = f"""WITH {PANEL},
+s AS (SELECT p.shop_id, p.item_id, min(m.date_block_num) AS first_month, count(m.item_id) AS k,
+             (stddev_pop(m.item_cnt_month) / avg(m.item_cnt_month)) ** 2 AS cv2
+      FROM pairs p LEFT JOIN monthly m ON m.shop_id = p.shop_id AND m.item_id = p.item_id AND m.item_cnt_month > 0
+      GROUP BY 1, 2),
+i AS (SELECT *, CASE WHEN k > 0 THEN ((SELECT max_block FROM horizon) - first_month + 1) / k END AS interval FROM s)
+SELECT shop_id, item_id, interval, cv2,
+       CASE WHEN k = 0 THEN 'no_sales'
+            WHEN round(interval, 6) < 1.32 THEN CASE WHEN round(cv2, 6) < 0.49 THEN 'smooth' ELSE 'erratic' END
+            WHEN round(cv2, 6) < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS demand_class
+FROM i"""

@@ -230,6 +230,16 @@ SELECT shop_id, item_id, last_sale,
 FROM p"""
 
 
+def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed pairs by months since their last sale, 0 to 24 or more."""
+    return prof.recency_histogram(common.raw_monthly(spark, data_dir))
+
+
+RECENCY_HISTOGRAM_SQL = f"""WITH r AS ({PAIR_RECENCY_SQL})
+SELECT g.recency::INT AS recency, count(r.recency) AS n
+FROM (SELECT unnest(range(0, 25)) AS recency) g LEFT JOIN r ON g.recency = least(r.recency, 24) GROUP BY 1"""
+
+
 def monthly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: median and upper quantiles of unclipped monthly pair demand."""
     return prof.monthly_quantiles(common.raw_monthly(spark, data_dir))

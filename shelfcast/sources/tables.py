@@ -8,7 +8,7 @@ same parsing and cleaning apply to both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DAILY_SALES = "daily_sales"
@@ -51,14 +51,23 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return trim_headers(df)
 
 
+def parse_id(name: str) -> Column:
+    """An id from text such as ``17`` or ``17.0``; text that is no number becomes null.
+
+    Only ids written with a fraction go through a double, which is exact up to 2^53.
+    """
+    text = F.trim(name)
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).alias(name)
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Daily sales delivered as CSV, typed like the Parquet table (price and units stay text)."""
     df = read_csv_text(spark, path)
     return df.select(
         F.col("date"),
         F.trim("date_block_num").try_cast("double").try_cast("int").alias("date_block_num"),
-        F.trim("shop_id").try_cast("double").try_cast("bigint").alias("shop_id"),
-        F.trim("item_id").try_cast("double").try_cast("bigint").alias("item_id"),
+        parse_id("shop_id"),
+        parse_id("item_id"),
         F.col("item_price"),
         F.col("item_cnt_day"),
         *([F.col("loaded_at").try_cast("timestamp").alias("loaded_at")] if "loaded_at" in df.columns else []),
@@ -69,5 +78,5 @@ def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     """Forecast requests delivered as CSV; malformed ids become null, rows are kept."""
     df = read_csv_text(spark, path)
     return df.select(
-        *[F.trim(c).try_cast("double").try_cast("bigint").alias(c) for c in ("ID", "shop_id", "item_id")]
+        *[parse_id(c) for c in ("ID", "shop_id", "item_id")]
     )

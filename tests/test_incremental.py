@@ -118,3 +118,16 @@ def test_end_to_end_resumes_after_the_last_completed_job(spark, small_dir, scrat
     assert first == again
     assert len(first) == requests.count()
     assert all(0.0 <= v <= 20.0 for v in first.values())
+
+
+def test_rows_that_share_the_committed_load_time_are_not_lost(spark, scratch_dir):
+    # Made up for the test: one load time, delivered in two parts.
+    row = lambda n, hour: ("05.01.2017", 12, 1, 2, "10.0", f"{n}.0", datetime(2017, 1, 6, hour))
+    schema = "date string, date_block_num int, shop_id long, item_id long, item_price string, item_cnt_day string, loaded_at timestamp"
+    first = [row(1, 5), row(2, 6)]
+    store = f"{scratch_dir}/store"
+    assert inc.merge_new_sales(spark, spark.createDataFrame(first, schema), store) == 2
+    assert inc.merge_new_sales(spark, spark.createDataFrame([*first, row(3, 6)], schema), store) == 1
+    assert inc.merge_new_sales(spark, spark.createDataFrame([*first, row(3, 6), row(4, 7)], schema), store) == 1
+    got = inc.stored_monthly_demand(spark, store).first()
+    assert (got["item_cnt_month"], got["price_mean"], got["n_rows"]) == (10.0, 10.0, 4)

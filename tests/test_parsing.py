@@ -42,3 +42,12 @@ def test_generated_texts(spark, texts):
 def test_parse_is_null_safe(spark):
     df = spark.createDataFrame([(None,)], "t string")
     assert df.select(parse_decimal(F.col("t"))).first()[0] is None
+
+
+def test_large_ids_survive_csv(spark, scratch_dir):
+    from shelfcast.sources.tables import read_requests_csv
+    large = 2 ** 53 + 1
+    with open(f"{scratch_dir}/requests.csv", "w") as f:
+        f.write(f"ID, shop_id ,item_id\n1,{large},5.0\n2, 7 ,junk\n")
+    rows = sorted(tuple(r) for r in read_requests_csv(spark, f"{scratch_dir}/requests.csv").collect())
+    assert rows == [(1, large, 5), (2, 7, None)]
