@@ -40,14 +40,26 @@ def _commits(spark: SparkSession, store: str) -> list:
     return sorted(rows, key=lambda r: r["run"])
 
 
+def has_commits(spark: SparkSession, store: str) -> bool:
+    return bool(_commits(spark, store))
+
+
+def is_committed(spark: SparkSession, store: str, run: int) -> bool:
+    return any(c["run"] == run for c in _commits(spark, store))
+
+
+def month_path(store: str, run: int, month: int) -> str:
+    return f"{store}/data/run={run}/{C.MONTH}={month}"
+
+
 #: Sums over rows loaded before the committed time, and over those loaded at it.
 SETTLED = ("units_sum", "price_sum", "n_rows")
 OPEN = ("units_open", "price_open", "n_open")
 
 
-def additive_state(clean: DataFrame, watermark) -> DataFrame:
-    """Per (month, shop, item): unit sum, price sum and row count, apart for rows loaded at ``watermark``."""
-    at_mark = F.col("loaded_at") == F.lit(watermark)
+def additive_state(clean: DataFrame, watermark=None) -> DataFrame:
+    """Per (month, shop, item): unit sum, price sum and row count, apart for rows loaded at ``watermark`` if given."""
+    at_mark = F.lit(False) if watermark is None else F.col("loaded_at") == F.lit(watermark)
     values = (F.col("item_cnt_day"), F.col("item_price"), F.lit(1))
     return clean.groupBy(*KEYS).agg(
         *[F.sum(F.when(at_mark, 0).otherwise(v)).alias(name) for name, v in zip(SETTLED, values)],
@@ -67,9 +79,8 @@ def read_state(spark: SparkSession, store: str, months: list[int] | None = None)
         return None
     parts = []
     for run in sorted(set(latest.values())):
-        base = f"{store}/data/run={run}"
-        paths = [f"{base}/{C.MONTH}={m}" for m, r in sorted(latest.items()) if r == run]
-        parts.append(spark.read.option("basePath", base).parquet(*paths))
+        paths = [month_path(store, run, m) for m, r in sorted(latest.items()) if r == run]
+        parts.append(spark.read.option("basePath", f"{store}/data/run={run}").parquet(*paths))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,25 +102,29 @@ def merge_new_sales(spark: SparkSession, sales: DataFrame, store: str, up_to=Non
         new = new.where(F.col("loaded_at") >= F.lit(mark))
     if up_to is not None:
         new = new.where(F.col("loaded_at") <= F.lit(up_to))
-    if up_to is None:
+    else:
         top = new.agg(F.max("loaded_at")).first()[0]
         up_to = top if top is not None else mark
     delta = materialize(additive_state(clean_sales(new), up_to), "new_sales")
-    stats = delta.agg(F.collect_set(C.MONTH).alias("months"),
-                      F.sum(F.col("n_rows") + F.col("n_open")).alias("rows")).first()
-    months = sorted(int(m) for m in (stats["months"] or []))
-    again = 0
+    rows = delta.agg(F.sum(F.col("n_rows") + F.col("n_open"))).first()[0] or 0
+    current = read_state(spark, store)
+    again = 0 if current is None else current.agg(F.sum("n_open")).first()[0] or 0
+    if rows > again:
+        merge_state(spark, store, run, delta, up_to)
+    remove_made(delta)
+    return max(rows - again, 0)
+
+
+def merge_state(spark: SparkSession, store: str, run: int, delta: DataFrame, watermark) -> list[int]:
+    """Add the sums in ``delta`` to the months they touch, commit them as ``run``, and return those months."""
+    months = sorted(int(m) for m in delta.agg(F.collect_set(C.MONTH)).first()[0])
     if months:
         current = read_state(spark, store, months)
-        both = delta
-        if current is not None:
-            again = current.agg(F.sum("n_open")).first()[0] or 0
-            both = delta.unionByName(current.select(*KEYS, *SETTLED), allowMissingColumns=True)
+        both = delta if current is None else delta.unionByName(current.select(*KEYS, *SETTLED), allowMissingColumns=True)
         merged = both.groupBy(*KEYS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*SETTLED, *OPEN)])
         merged.write.mode("overwrite").partitionBy(C.MONTH).parquet(f"{store}/data/run={run}")
-    commit(spark, store, run, up_to, months)
-    remove_made(delta)
-    return int(stats["rows"] or 0) - again
+    commit(spark, store, run, watermark, months)
+    return months
 
 
 def commit(spark: SparkSession, store: str, run: int, watermark, months: list[int]) -> None:

@@ -18,7 +18,8 @@ from shelfcast.functions.numeric import parse_decimal
 from shelfcast.operators.cleaning import KEPT, rejection_rule
 from shelfcast.queries import common
 from shelfcast.queries.sql_common import CLEAN_SALES, MONTHLY, SALE_DATE_SQL
-from shelfcast.session import run_dir
+from shelfcast.session import job_dir, run_dir
+from shelfcast.sources.tables import table_path
 
 CLEAN_COLUMNS = ("sale_date", C.MONTH, C.SHOP, C.ITEM, "item_price", "item_cnt_day", "loaded_at")
 RAW_COLUMNS = ("date", C.MONTH, C.SHOP, C.ITEM, "item_price", "item_cnt_day", "loaded_at")
@@ -102,14 +103,16 @@ FROM forecast_requests"""
 
 
 def upsert_monthly_demand(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
-    """Incremental job over the whole table in load-time slices; the stored table at the end.
+    """Merge the sales loaded since the last call into the stored monthly demand, and return the stored table.
 
-    The table is merged in ``runs`` runs, each taking the rows loaded since
-    the last commit up to a load-time cut (quantiles of ``loaded_at``); the
-    last run takes everything left.
+    The first call finds no store and takes the whole table, in ``runs`` runs
+    of about equal size by load time; the last run takes everything left.
     """
     sales = common.sales(spark, data_dir)
-    store = run_dir(spark, "monthly_store")
+    store = job_dir(spark, "monthly_store", [table_path(data_dir, "daily_sales")], grows=True)
+    if inc.has_commits(spark, store):
+        inc.merge_new_sales(spark, sales, store)
+        return inc.stored_monthly_demand(spark, store)
     secs = F.col("loaded_at").cast("double")
     qs = [i / runs for i in range(1, runs)]
     cuts = sales.agg(F.percentile_approx(secs, qs, 10000).alias("c")).first()["c"] or []

@@ -8,10 +8,12 @@ session without either setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.shelfcast.work.dir"
 
@@ -29,10 +31,6 @@ def local_session(cores: int = 8, app: str = "shelfcast", shuffle_partitions: in
         # Pair-level shuffles are small in bytes but each row becomes one row
         # per month after them; a small minimum keeps the cores busy locally.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-        # The streaming roll-up keeps one state row per (month, shop, item);
-        # RocksDB holds it on local disk instead of the executor heap.
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -94,6 +92,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, tables: list[str], settings: object = None, grows: bool = False) -> str:
+    """The folder of a named job over the files of ``tables``, where a later call finds what an earlier one wrote.
+
+    Changed files (by path, size or time) or other ``settings`` give another
+    folder. With ``grows`` the oldest file alone stands for the tables: files
+    may be added, while a table written anew starts afresh. Two calls of one
+    job over the same files must not run at the same time.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    of = F.struct("modificationTime", "path", "length")
+    mark = F.min(of) if grows else F.struct(F.count("*"), F.bit_xor(F.xxhash64(of)))
+    seen = files.agg(mark.cast("string")).first()[0]
+    return f"{work_dir(spark)}/{name}/{hashlib.sha256(repr((seen, settings)).encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the work folder and read it back.
 
@@ -114,6 +127,10 @@ def remove_made(table: DataFrame) -> None:
     """Remove the files of a table that ``materialize`` returned, once nothing reads it any more."""
     path = table.__dict__.pop("made_in", None)
     if path:
-        spark = table.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(table.sparkSession, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,31 +1,25 @@
 """Streaming roll-up of daily sales into monthly demand.
 
-Daily sale files are read as a Structured Streaming source. Clean rows feed
-a stateful aggregation keyed by (month, shop, item) that keeps the unit sum,
-the price sum and the row count; the state store is partitioned by key and
-checkpointed, so it scales with the number of keys and survives restarts
-and lost executors. There is no watermark: a row loaded months after its
-sale still updates its own month, which is why state is kept for every key.
-
-Each micro-batch emits the keys it changed (update mode). ``foreachBatch``
-writes them to a folder named by the batch id, overwriting it, so a batch
-replayed after a failure rewrites the same files instead of adding rows.
-The table is the newest emitted row of every key.
+Daily sale files are read as a Structured Streaming source. Each micro-batch
+sums its clean rows by (month, shop, item) and adds the sums to a result table
+that holds one row per key; only the months it touches are rewritten. A row
+loaded months after its sale so still updates its own month, and no state
+grows beside the table. The table records the batches it holds, so a batch
+replayed after a failure is not added twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast import config as C
 from shelfcast.operators.cleaning import clean_sales
-from shelfcast.operators.incremental import additive_state, monthly_from_state
+from shelfcast.operators import incremental as inc
 from shelfcast.queries.sql_common import MONTHLY
-from shelfcast.session import ensure_checkpoint_dir, run_dir
+from shelfcast.session import job_dir, materialize, remove_folder, remove_made
 from shelfcast.sources.tables import table_path
 
-KEYS = (C.MONTH, C.SHOP, C.ITEM)
+#: Files a micro-batch takes at most, so that a backlog is not one batch.
+FILES_PER_BATCH = 1000
 
 
 def _as_pattern(source: str) -> str:
@@ -36,54 +30,44 @@ def _as_pattern(source: str) -> str:
     return source
 
 
-def start_monthly_stream(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None,
+def start_monthly_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                          schema=None):
     """Start the streaming roll-up from Parquet files at ``source`` into ``out``.
 
-    Returns the running query; ``out/checkpoint`` holds its progress and
-    state, ``out/updates`` the emitted rows by batch. With the default
-    trigger it processes everything available and stops.
+    Returns the running query. ``out/checkpoint`` holds its progress and
+    ``out/table`` the result. It processes everything available and stops;
+    started again, it goes on where it stopped.
     """
     if schema is None:
         schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(_as_pattern(source))
-    state = additive_state(clean_sales(stream))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(source))
+    store, written = f"{out}/table", {}
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out}/updates/batch_id={batch_id}")
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if inc.is_committed(session, store, batch_id):
+            return
+        sums = materialize(inc.additive_state(clean_sales(batch)), "new_sales")
+        for month in inc.merge_state(session, store, batch_id, sums, None):
+            if month in written:  # this run's earlier version of the month
+                remove_folder(session, written[month])
+            written[month] = inc.month_path(store, batch_id, month)
+        remove_made(sums)
 
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return (stream.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+            .foreachBatch(add_batch).trigger(availableNow=True).start())
 
 
 def read_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    """Newest emitted state of every key, as monthly demand with its row count.
-
-    Picking the newest row per key is an aggregation (max of a struct led by
-    the batch id), combined partially before the shuffle.
-    """
-    updates = spark.read.parquet(f"{out}/updates")
-    newest = updates.groupBy(*KEYS).agg(
-        F.max(F.struct("batch_id", "units_sum", "price_sum", "n_rows")).alias("_s"))
-    state = newest.select(*KEYS, "_s.units_sum", "_s.price_sum", "_s.n_rows")
-    return monthly_from_state(state)
+    """Monthly demand as the stream has written it so far."""
+    return inc.stored_monthly_demand(spark, f"{out}/table")
 
 
 def monthly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the daily sales table through the roll-up to completion and return the result table."""
-    ensure_checkpoint_dir(spark)
-    out = run_dir(spark, "monthly_stream")
-    query = start_monthly_stream(spark, table_path(data_dir, "daily_sales"), out)
-    query.awaitTermination()
+    """Stream the daily sales that no earlier call has read through the roll-up, and return the result table."""
+    source = table_path(data_dir, "daily_sales")
+    out = job_dir(spark, "monthly_stream", [source], grows=True)
+    start_monthly_stream(spark, source, out).awaitTermination()
     return read_stream_result(spark, out)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 import oracle
 from shelfcast.operators import incremental as inc
 from shelfcast.plans import stages
-from shelfcast.queries.ingest import UPSERT_MONTHLY_DEMAND_SQL, read_quarantine, store_daily_sales
+from shelfcast.queries.ingest import (
+    UPSERT_MONTHLY_DEMAND_SQL, read_quarantine, store_daily_sales, upsert_monthly_demand)
 from shelfcast.sources.tables import read_daily_sales, read_requests
-from shelfcast.streaming.monthly_stream import read_stream_result, start_monthly_stream
+from shelfcast.streaming.monthly_stream import monthly_demand_stream, read_stream_result, start_monthly_stream
 
 
 def _batch_result(data_dir):
@@ -91,6 +92,28 @@ def test_stream_restart_counts_every_row_once(spark, small_dir, scratch_dir):
     assert oracle.compare(got, _batch_result(small_dir)) == []
 
 
+def test_called_again_jobs_go_on_from_their_stored_tables(spark, small_dir, scratch_dir, monkeypatch):
+    # Two deliveries of the table, the second put beside the first between the calls.
+    staged = _split_source(small_dir, f"{scratch_dir}/staging", 2)
+    source = f"{scratch_dir}/data/daily_sales.parquet"
+    os.makedirs(source)
+    os.rename(f"{scratch_dir}/staging/{staged[0]}", f"{source}/{staged[0]}")
+    jobs = (upsert_monthly_demand, monthly_demand_stream)
+    first = [job(spark, f"{scratch_dir}/data").agg(F.sum("n_rows")).first()[0] for job in jobs]
+    os.rename(f"{scratch_dir}/staging/{staged[1]}", f"{source}/{staged[1]}")
+    merged, merge = [], inc.merge_state
+    monkeypatch.setattr(inc, "merge_state", lambda spark, store, run, delta, mark: merged.append(
+        delta.agg(F.sum(F.col("n_rows") + F.col("n_open"))).first()[0]) or merge(spark, store, run, delta, mark))
+    want = _batch_result(small_dir)
+    for job, before in zip(jobs, first):
+        merged.clear()
+        assert oracle.compare(job(spark, f"{scratch_dir}/data").toPandas(), want) == []
+        # Only rows of the second delivery, and those that share the last load time, were read.
+        assert len(merged) == 1 and 0 < merged[0] < before * 1.2
+        job(spark, f"{scratch_dir}/data")
+        assert len(merged) == 1
+
+
 def test_quarantine_reasons_cover_rejected_rows(spark, odd_dir, scratch_dir):
     path = f"{scratch_dir}/ingest"
     sales = read_daily_sales(spark, odd_dir)
