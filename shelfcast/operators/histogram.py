@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.quantiles import quantile_array
 from shelfcast.session import materialize
 
 
@@ -78,17 +79,12 @@ def histogram(df: DataFrame, value: Column | str, bins: int, by: tuple[str, ...]
 
 def exact_quantiles(df: DataFrame, value: str, qs: tuple[float, ...], names: tuple[str, ...],
                     by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Exact interpolated quantiles per group, one column per quantile.
-
-    Spark's ``percentile`` aggregates a value -> count map per partition and
-    merges the maps per group, so memory follows the distinct values of a
-    group. Demand values are small integers, so the maps stay small.
-    """
+    """Exact interpolated quantiles per group, one column per quantile; null where there are no values."""
     by = list(by)
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    arr = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in qs]))
-    out = grouped.agg(arr.alias("_q"))
-    return out.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    found = quantile_array(df, value, qs, by=by)
+    groups = df.select(*by).distinct() if by else df.sparkSession.range(1).select()
+    out = groups.join(found, [groups[c].eqNullSafe(found[c]) for c in by], "left") if by else groups.join(found, how="left")
+    return out.select(*[groups[c] for c in by], *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: tuple[float, ...], names: tuple[str, ...],

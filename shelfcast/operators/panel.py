@@ -74,8 +74,8 @@ def price_values(monthly: DataFrame, pairs: DataFrame) -> DataFrame:
 def price_cap(monthly: DataFrame, pairs: DataFrame, q: float = C.PRICE_CAP_Q) -> DataFrame:
     """One row ``cap``: the interpolated q-quantile of the panel's observed prices, 0 if none.
 
-    Mean prices are continuous, so the quantile is found by bracketed
-    selection (``quantile_array``), which never holds all distinct prices in
+    Mean prices are continuous, so the quantile is found by selection
+    (``quantile_array``), which never holds all distinct prices in
     one task. ``approx_price_cap`` is the one-pass sketch alternative.
     """
     vals = price_values(monthly, pairs)

@@ -6,79 +6,76 @@ demand, not for continuous prices or forecasts over a whole chain. This
 operator returns the same numbers (the linear interpolation between the
 values at 0-based ranks ``floor((n - 1) q)`` and the next) by selection:
 
-1. Per group, the count and a bracket around each quantile from a
-   fixed-size sketch (``percentile_approx`` at ``q -/+ 3 / accuracy``; its
-   rank error is at most ``n / accuracy``, so the bracket holds both ranked
-   values). Groups of at most ``accuracy`` values use [min, max].
-2. Values are matched to their group's brackets; rows below a bracket are
-   counted into one cell and rows inside it are counted per distinct value,
-   both with partial aggregation.
-3. A window over each bracket's cells (at most ``max(accuracy, 6 n /
-   accuracy)`` distinct values) finds the values at the two ranks.
+1. Each group starts as one range from its least to its greatest value.
+2. Rows inside a range are counted in at most ``cells`` equal-width cells, with
+   partial aggregation. A range of few rows gets a cell per value instead.
+3. The cells that hold a wanted rank are the next, narrower ranges, until each
+   is a single value.
 
-The bracket table has one row per group and quantile; it is written
-first, so that Spark knows its size when it picks the join.
+Every pass divides the width by ``cells``, so two or three passes are usual. No
+task holds more than ``cells`` rows of a range, however many values it has.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.session import materialize
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_CELLS = 10_000
+LARGEST = 1.7e308
 
 
-def quantile_array(df: DataFrame, value: str, qs, by=(), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row per group with at least one non-null value: ``by`` columns and ``_q``, the quantiles in order."""
-    by = list(by)
-    qs = [float(q) for q in qs]
-    eps = 1.0 / accuracy
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    grouped = vals.groupBy(*by) if by else vals.groupBy()
-    stats = grouped.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", [max(q - 3 * eps, 0.0) for q in qs], accuracy).alias("_alo"),
-        F.percentile_approx("_v", [min(q + 3 * eps, 1.0) for q in qs], accuracy).alias("_ahi"),
-    )
-    small = F.col("_n") <= F.lit(accuracy)
-    spec = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(q).alias("q")) for i, q in enumerate(qs)])
-    pos = (F.col("_n") - F.lit(1)).cast("double") * F.col("_s.q")
-    brackets = stats.select(*by, "_n", "_min", "_max", "_alo", "_ahi", F.explode(spec).alias("_s")).select(
-        *by,
-        F.col("_s.i").alias("_i"),
-        F.floor(pos).cast("long").alias("_k"),
-        (pos - F.floor(pos)).alias("_frac"),
-        F.when(small, F.col("_min")).otherwise(F.col("_alo")[F.col("_s.i")].cast("double")).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_ahi")[F.col("_s.i")].cast("double")).alias("_hi"),
-    )
-    side = materialize(brackets, "quantile_brackets")
-    cond = [vals[c].eqNullSafe(side[c]) for c in by] + [F.col("_v") <= F.col("_hi")]
-    matched = vals.join(side, cond).select(
-        *[vals[c].alias(c) for c in by], "_i", "_k", "_frac",
-        F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"),
-    )
-    cells = matched.groupBy(*by, "_i", "_k", "_frac", "_bv").agg(F.count(F.lit(1)).alias("_c"))
-    # Null (below the bracket) sorts first, so the running count gives each
-    # inside value its end rank (exclusive); its start rank is that minus its count.
-    w = Window.partitionBy(*by, "_i").orderBy(F.col("_bv").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = cells.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
+def _cell(cells: int):
+    """The cell of ``_v`` in ``_range``: grows with the value, and differs between both ends of the range."""
+    v, lo, hi, largest = F.col("_v"), F.col("_range.lo"), F.col("_range.hi"), F.lit(LARGEST)
+    from_lo = F.least(v, largest) / 2 - F.greatest(lo, -largest) / 2
+    width = F.least(hi, largest) / 2 - F.greatest(lo, -largest) / 2
+    own_cell = (F.abs(v) > largest) | (width == 0) | (F.col("_range.n") <= cells)
+    return F.when(own_cell, v).otherwise(F.rint(from_lo / width * (cells - 1)))
 
-    def at(rank):
-        return F.max(F.when(F.col("_bv").isNotNull() & (F.col("_start") <= rank) & (rank < F.col("_end")),
-                            F.col("_bv")))
 
-    picked = ranked.groupBy(*by, "_i").agg(
-        at(F.col("_k")).alias("_vk"), at(F.col("_k") + F.lit(1)).alias("_vk1"), F.first("_frac").alias("_frac"))
-    frac, vk, vk1 = F.col("_frac"), F.col("_vk"), F.col("_vk1")
-    missed = vk.isNull() | ((frac > F.lit(0.0)) & vk1.isNull())
-    q = (F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
-         .when(frac == F.lit(0.0), vk)
-         .otherwise(vk + frac * (vk1 - vk)))
-    picked = picked.select(*by, "_i", q.alias("_qv"))
-    out = picked.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_i", "_qv"))).alias("_qs"))
-    return out.select(*by, F.transform("_qs", lambda s: s["_qv"]).alias("_q"))
+def quantile_array(df: DataFrame, value: str, qs, by=(), cells: int = DEFAULT_CELLS) -> DataFrame:
+    """One row per group with at least one value: ``by`` columns and ``_q``, the quantiles in order.
+
+    Nulls and NaN are no values. ``df`` is read once per pass.
+    """
+    by = list(by)
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    rank = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
+    ranks = F.array_distinct(F.array(*[f(r).cast("long") for r in rank for f in (F.floor, F.ceil)]))
+    ranges = vals.groupBy(*by).agg(F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).where(
+        "n > 0").select(*by, F.col("n").alias("total"), "n", "lo", "hi", F.lit(0).cast("long").alias("below"), ranks.alias("ranks"))
+    found = []
+    while True:
+        ranges = materialize(ranges, "quantile_ranges")
+        found.append(ranges.where("lo = hi"))
+        wide = ranges.where("lo < hi")
+        if wide.isEmpty():
+            break
+        # A group has at most two ranges per quantile, so they travel as one array.
+        wide = wide.groupBy(*by).agg(F.collect_list(F.struct("total", "n", "lo", "hi", "below", "ranks")).alias("_ranges"))
+        if by:
+            keys = [vals[c].eqNullSafe(wide[c]) for c in by]
+            inside = vals.join(wide, keys).select(*[vals[c] for c in by], "_v", "_ranges")
+        else:
+            inside = vals.withColumn("_ranges", wide.scalar())
+        inside = inside.select(*by, "_v", F.explode(F.filter(
+            "_ranges", lambda r: F.col("_v").between(r["lo"], r["hi"]))).alias("_range"))
+        counts = inside.groupBy(*by, "_range", _cell(cells).alias("_cell")).agg(
+            F.count("*").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+        earlier = Window.partitionBy(*by, "_range").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("below", F.col("_range.below") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        ranges = counts.select(*by, "_range.total", "n", "lo", "hi", "below", F.filter(
+            "_range.ranks", lambda r: (r >= F.col("below")) & (r < F.col("below") + F.col("n"))).alias("ranks")).where(
+            F.size("ranks") > 0)
+    at_rank = reduce(DataFrame.unionByName, found).select(*by, F.col("total").alias("n"), "lo", F.explode("ranks").alias("rank"))
+    values = at_rank.groupBy(*by, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "lo"))).alias("_at"))
+    out = []
+    for r in rank:
+        low, high = F.col("_at")[F.floor(r).cast("long")], F.col("_at")[F.ceil(r).cast("long")]
+        out.append(F.when(low == high, low).otherwise(low + (r - F.floor(r)) * (high - low)))
+    return values.select(*by, F.array(*out).alias("_q"))
