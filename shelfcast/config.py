@@ -8,7 +8,7 @@ counts where negative values are returns, and a monthly target clipped to
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Key and time column names.
 SHOP = "shop_id"
@@ -93,12 +93,15 @@ def z_for_service_level(level: float) -> float:
 class BoostingParams:
     """Settings of one boosted-tree stage.
 
-    ``max_rounds`` bounds the number of trees; ``patience`` is how many rounds
-    without a gain on the validation month end the search for the best round.
+    ``patience`` is how many rounds without a gain on the validation month end
+    the search for the best round, and ``max_rounds`` bounds it. Every round
+    costs a few passes over the training rows, so the default bound is low; a
+    training that may take longer should set it above the patience. A smaller
+    ``step_size`` fits more finely and needs more rounds.
     """
 
-    max_rounds: int = 25
-    step_size: float = 0.3
+    max_rounds: int = 60
+    step_size: float = 0.1
     max_depth: int = 5
     max_bins: int = 64
     min_instances_per_node: int = 20
@@ -106,7 +109,6 @@ class BoostingParams:
     feature_subset: str = "0.8"
     patience: int = 200
     seed: int = 42
-    extra: dict = field(default_factory=dict)
 
 
 OCCURRENCE_PARAMS = BoostingParams()

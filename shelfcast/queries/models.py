@@ -1,7 +1,8 @@
 """Queries of the modelling stage: encodings, both hurdle stages, the benchmark and forecasts.
 
-Each runs the preparation job into a fresh folder under the work folder and
-fits on what it wrote, so models always train on materialised features.
+All share one folder per input under the work folder. What one of them has
+prepared or trained there, the others load; changed input files or training
+settings lead to another folder.
 """
 
 from __future__ import annotations
@@ -16,19 +17,31 @@ from shelfcast.operators.forecasts import forecast_for_requests
 from shelfcast.operators.panel import build_panel, requested_pairs
 from shelfcast.plans import stages
 from shelfcast.queries import common
-from shelfcast.session import ensure_checkpoint_dir, run_dir
+from shelfcast.session import ensure_checkpoint_dir, job_dir, run_dir
 from shelfcast.sources.outputs import write_forecast_csv
+from shelfcast.sources.tables import table_path
 
 KEYS = [C.SHOP, C.ITEM]
 
 
+def _root(spark: SparkSession, data_dir: str) -> str:
+    inputs = [table_path(data_dir, name) for name in ("daily_sales", "forecast_requests")]
+    return job_dir(spark, "forecast", inputs, (C.FEATURE_COLS, C.OCCURRENCE_PARAMS, C.MAGNITUDE_PARAMS))
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> str:
-    root = run_dir(spark, "forecast")
-    stages.prepare(spark, common.sales(spark, data_dir), common.requests(spark, data_dir), root)
+    root = _root(spark, data_dir)
+    stages.ensure_prepared(spark, common.sales(spark, data_dir), common.requests(spark, data_dir), root)
     ensure_checkpoint_dir(spark)
     return root
 
 
+def _trained(spark: SparkSession, data_dir: str) -> str:
+    root = _root(spark, data_dir)
+    stages.ensure_trained(spark, common.sales(spark, data_dir), common.requests(spark, data_dir), root)
+    return root
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole preparation job; returns the written feature sets with their split label."""
     root = _prepared(spark, data_dir)
@@ -54,69 +67,53 @@ def encode_categorical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("month_idx").cast("int"), F.col("year_idx").cast("int"))
 
 
-def _fit_both(spark: SparkSession, data_dir: str):
-    root = _prepared(spark, data_dir)
-    cols = list(C.FEATURE_COLS)
-    tr, va = stages.read_split(spark, root, "train", cols), stages.read_split(spark, root, "valid", cols)
-    return root, tr, va
-
-
 def fit_occurrence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of a sale for every validation-month panel row from the occurrence stage."""
-    root, tr, va = _fit_both(spark, data_dir)
-    occ = M.fit_occurrence(tr, va)
-    return M.probability_of_sale(occ.transform(va)).select(*KEYS, "p_sale")
+    root = _trained(spark, data_dir)
+    _, occurrence, _ = stages.load_bundle(spark, root)
+    return occurrence.transform(stages.read_split(spark, root, "valid")).select(*KEYS, "p_sale")
 
 
 def fit_magnitude_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected units for every validation-month panel row with a sale, from the magnitude stage."""
-    root, tr, va = _fit_both(spark, data_dir)
-    mag = M.fit_magnitude(tr, va)
-    pos = va.where(F.col("y") > F.lit(0.0))
-    return mag.transform(pos).select(*KEYS, F.col("prediction").alias("units_if_sale"))
+    root = _trained(spark, data_dir)
+    _, _, magnitude = stages.load_bundle(spark, root)
+    sold = stages.read_split(spark, root, "valid").where("y > 0")
+    return magnitude.transform(sold).select(*KEYS, F.col("prediction").alias("units_if_sale"))
 
 
 def select_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss after each boosting round of both stages, with the kept round marked."""
-    root, tr, va = _fit_both(spark, data_dir)
-    rows = []
-    for stage in (M.fit_occurrence(tr, va), M.fit_magnitude(tr, va)):
-        rows += [(stage.name, r, loss, best) for r, loss, best in stage.curve]
-    return spark.createDataFrame(rows, "stage string, round int, valid_loss double, is_best boolean")
+    return spark.read.parquet(stages.Layout(_trained(spark, data_dir)).rounds)
 
 
 def train_hurdle_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: fit, select rounds, save the model bundle; one summary row per stage."""
-    root = _prepared(spark, data_dir)
-    summary, _, _ = stages.train(spark, root)
-    return summary
+    return spark.read.parquet(stages.Layout(_trained(spark, data_dir)).summary)
 
 
 def hurdle_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stages' scores and the clipped expected demand of every forecast-month panel row."""
-    root = _prepared(spark, data_dir)
-    stages.train(spark, root)
-    return stages.score_test(spark, root).select(*KEYS, "p_sale", "units_if_sale", "yhat")
+    return stages.score_test(spark, _trained(spark, data_dir)).select(*KEYS, "p_sale", "units_if_sale", "yhat")
 
 
 def fit_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark regressor on seven simple features; clipped forecasts of validation rows."""
-    root, tr, va = _fit_both(spark, data_dir)
-    base = M.fit_baseline(tr, va)
+    root = _prepared(spark, data_dir)
+    va = stages.read_split(spark, root, "valid")
+    base = M.fit_baseline(stages.read_split(spark, root, "train"), va)
     pred = base.transform(va)
     return pred.select(*KEYS, M.clip(F.col("prediction"), C.CLIP_LO, C.CLIP_HI).alias("yhat"))
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole inference job: train, save, reload the model and write the forecast file for every request."""
-    root = _prepared(spark, data_dir)
-    stages.train(spark, root)
-    return stages.infer(spark, common.requests(spark, data_dir), root)
+    """Whole inference job: load the saved model (trained first if there is none) and write the forecast file."""
+    return stages.infer(spark, common.requests(spark, data_dir), _trained(spark, data_dir))
 
 
 def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare, train and infer in one resumable run into a fresh folder."""
-    root = run_dir(spark, "forecast")
+    """Prepare, train and infer; a call after a stop goes on after the last completed job."""
+    root = _root(spark, data_dir)
     return stages.forecast_end_to_end(spark, common.sales(spark, data_dir), common.requests(spark, data_dir), root)
 
 
