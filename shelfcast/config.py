@@ -100,8 +100,8 @@ class BoostingParams:
     ``step_size`` fits more finely and needs more rounds.
     """
 
-    max_rounds: int = 60
-    step_size: float = 0.1
+    max_rounds: int = 40
+    step_size: float = 0.15
     max_depth: int = 5
     max_bins: int = 64
     min_instances_per_node: int = 20

@@ -49,8 +49,3 @@ def clip(c: Column | str, lo: float | None, hi: float | None) -> Column:
     if hi is not None:
         out = F.when(col > F.lit(hi), F.lit(hi)).otherwise(out)
     return out
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when the denominator is zero or null."""
-    return F.try_divide(num, den)

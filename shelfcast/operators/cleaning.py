@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
-from shelfcast.functions.dates import parse_sale_date
 from shelfcast.functions.numeric import parse_decimal
 
 KEY_COLS = (C.MONTH, C.SHOP, C.ITEM)
@@ -79,32 +78,6 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def with_sale_date(df: DataFrame, text_col: str = "date", out: str = "sale_date") -> DataFrame:
-    """Add the parsed sale date; text that is not a real d.M.yyyy date gives null."""
-    return df.withColumn(out, parse_sale_date(text_col))
-
-
-def split_clean_and_rejected(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed clean rows and the rejected raw rows with the first failing rule.
-
-    Both come from one typed projection; callers that write both should
-    persist or checkpoint ``sales`` if it is expensive to recompute.
-    """
-    typed = sales.withColumns({
-        "_price": parse_decimal("item_price"),
-        "_units": parse_decimal("item_cnt_day"),
-    }).withColumn("reason", rejection_rule("_price", "_units"))
-    clean = typed.where(F.col("reason") == F.lit(KEPT)).select(
-        parse_sale_date("date").alias("sale_date"),
-        C.MONTH, C.SHOP, C.ITEM,
-        F.col("_price").alias("item_price"),
-        F.col("_units").alias("item_cnt_day"),
-        "loaded_at",
-    )
-    rejected = typed.where(F.col("reason") != F.lit(KEPT)).select(*sales.columns, "reason")
-    return clean, rejected
-
-
 def rejection_counts(sales: DataFrame) -> DataFrame:
     """Rows per first failing rule (``kept`` for clean rows); counts sum to the table size."""
     typed = coerce_numeric(sales)

@@ -15,7 +15,7 @@ from shelfcast.operators.forecasts import (
     forecast_for_requests, latest_model_forecasts as resolve_latest, pairs_scored_by_all, scored_rows,
 )
 from shelfcast.queries import common
-from shelfcast.queries.sql_common import LATEST_FORECASTS, MONTHLY, SCORED, histogram_sql
+from shelfcast.queries.sql_common import LATEST_FORECASTS, SCORED, histogram_sql
 from shelfcast.session import materialize, run_dir
 from shelfcast.sources.outputs import write_forecast_csv
 
@@ -113,7 +113,7 @@ vals AS (SELECT model, y - yhat AS v FROM scored WHERE date_block_num = (SELECT
 
 def decile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean actual against mean forecast in value bins (deciles) of the forecast, per model and month."""
-    return ev.decile_calibration(_scored(spark, data_dir))
+    return ev.decile_calibration(materialize(_scored(spark, data_dir), "scored_forecasts"))
 
 
 DECILE_CALIBRATION_SQL = f"""WITH {SCORED},
