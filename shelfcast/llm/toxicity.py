@@ -49,53 +49,65 @@ class FactorizationMachine:
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray, seed: int = 0):
         size = 1 << TERM_BITS
         rng = np.random.default_rng(seed)
-        self.bias, self.weights = 0.0, np.zeros(size)
-        self.factors = rng.normal(0, SPREAD, (size, FACTORS))
         texts = np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=size)
-        self.used = texts >= MIN_TEXTS
-        # Pairs of rarer terms are too few to learn from.
-        self.factors[texts < max(MIN_TEXTS, MIN_PAIR_SHARE * len(rows))] = 0
+        # Frequent terms get the lowest numbers. Pairs of rarer ones are too few to learn from.
+        used = np.argsort(-texts, kind="stable")[:np.count_nonzero(texts >= MIN_TEXTS)]
+        paired = used[texts[used] >= MIN_PAIR_SHARE * len(rows)]
+        self.number = np.full(size, -1, np.int32)
+        self.number[used] = np.arange(len(used))
+        self.bias, self.weights = 0.0, np.zeros(len(used))
+        self.factors = rng.normal(0, SPREAD, (size, FACTORS))[paired].T.copy()
         if not len(rows):
             return
         share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
         self.bias = float(np.log(share / (1 - share)))
         # Follow the regularised leader: a term gets a weight once its evidence outweighs SPARSITY.
-        lead, seen, seen_v = np.zeros(size), np.zeros(size), np.full((size, FACTORS), 1e-6)
+        # Terms that a batch lacks have a slope of zero there and keep their values.
+        lead, seen, seen_factors = np.zeros(len(used)), np.zeros(len(used)), np.full(self.factors.shape, 1e-6)
         for _ in range(EPOCHS):
             order = rng.permutation(len(rows))
             for start in range(0, len(order), BATCH_ROWS):
                 chosen = order[start:start + BATCH_ROWS]
-                terms, row, sums = self._sums([rows[i] for i in chosen])
-                error = self._probability(terms, row, sums, len(chosen)) - labels[chosen]
+                row, terms = self._entries([rows[i] for i in chosen])
+                paired_row, paired_terms, sums = self._sums(row, terms, len(chosen))
+                error = self._probability(row, terms, sums) - labels[chosen]
                 self.bias -= LEARNING_RATE * error.mean()
-                here, place = np.unique(terms, return_inverse=True)
-                slope = np.bincount(place, error[row], len(here))
-                before, seen[here] = np.sqrt(seen[here]), seen[here] + slope ** 2
-                root = np.sqrt(seen[here])
-                lead[here] += slope - (root - before) / LEARNING_RATE * self.weights[here]
-                self.weights[here] = -np.sign(lead[here]) * np.maximum(np.abs(lead[here]) - SPARSITY, 0) / (
-                    (1 + root) / LEARNING_RATE)
-                slopes = error[row, None] * (sums[row] - self.factors[terms])
-                slopes = np.stack([np.bincount(place, s, len(here)) for s in slopes.T], axis=1) + DECAY * self.factors[here]
-                slopes[~self.factors[here].any(axis=1)] = 0
-                seen_v[here] += slopes ** 2
-                self.factors[here] -= FACTOR_RATE * slopes / np.sqrt(seen_v[here])
-        self.weights, self.factors = self.weights.astype(np.float32), self.factors.astype(np.float32)
-
-    def _sums(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                slope = np.bincount(terms, error[row], len(used))
+                before = np.sqrt(seen)
+                seen += slope ** 2
+                root = np.sqrt(seen)
+                lead += slope - (root - before) / LEARNING_RATE * self.weights
+                self.weights = -np.sign(lead) * np.maximum(np.abs(lead) - SPARSITY, 0) / ((1 + root) / LEARNING_RATE)
+                here = np.bincount(paired_terms, minlength=len(paired)) > 0
+                for factor, seen_factor, total in zip(self.factors, seen_factors, sums):
+                    slopes = np.bincount(paired_terms, (error * total)[paired_row], len(paired)) + (
+                        DECAY * here - slope[:len(paired)]) * factor
+                    seen_factor += slopes ** 2
+                    factor -= FACTOR_RATE * slopes / np.sqrt(seen_factor)
+
+    def _entries(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Which text has which of the model's terms, by number."""
         row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        terms = np.concatenate([np.zeros(0, np.int32), *rows])
-        row, terms = row[self.used[terms]], terms[self.used[terms]]
-        sums = np.stack([np.bincount(row, f, len(rows)) for f in self.factors[terms].T], axis=1)
-        return terms, row, sums
-
-    def _probability(self, terms, row, sums, n: int) -> np.ndarray:
-        own = self.weights[terms] - 0.5 * (self.factors[terms] ** 2).sum(axis=1)
-        score = self.bias + np.bincount(row, own, n) + 0.5 * (sums ** 2).sum(axis=1)
+        terms = self.number[np.concatenate(rows)]
+        return row[terms >= 0], terms[terms >= 0]
+
+    def _sums(self, row: np.ndarray, terms: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of terms with factors, and the sum of each factor over each text."""
+        paired = terms < self.factors.shape[1]
+        row, terms = row[paired], terms[paired]
+        return row, terms, np.stack([np.bincount(row, factor[terms], n) for factor in self.factors])
+
+    def _probability(self, row: np.ndarray, terms: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        own = self.weights.copy()
+        own[:self.factors.shape[1]] -= 0.5 * (self.factors ** 2).sum(axis=0)
+        score = self.bias + np.bincount(row, own[terms], sums.shape[1]) + 0.5 * (sums ** 2).sum(axis=0)
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
     def predict(self, rows: list[np.ndarray]) -> np.ndarray:
-        return self._probability(*self._sums(rows), len(rows)) if rows else np.zeros(0)
+        if not rows:
+            return np.zeros(0)
+        row, terms = self._entries(rows)
+        return self._probability(row, terms, self._sums(row, terms, len(rows))[2])
 
 
 def hashed_terms(text: Column) -> Column:
