@@ -1,19 +1,24 @@
 """Licence notices in texts, by the likeness of their word pairs to known ones.
 
 The likeness of two texts is the Dice coefficient of their sets of word pairs.
-It cannot reach the limit if one has far more pairs than the other, so most
-notices need no comparison. Everything is built from Spark's own functions.
+A template is compared with windows of its own size, laid so that a pair that it
+has only once falls on the same pair of the text. A window cannot reach the limit
+without most of the template's pairs, so most texts need no comparison.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_LIKENESS = 0.8
+MATCHES = "array<struct<lead: int, license: string, likeness: double, start: int, end: int>>"
 
 #: Notices by which texts name their licence, and short licences in full.
 TEMPLATES = {
@@ -54,46 +59,91 @@ TEMPLATES = {
 }
 
 
-def template_pairs(text: str) -> list[str]:
+def _pairs_in_order(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def template_pairs(text: str) -> list[str]:
+    return sorted(set(_pairs_in_order(text)))
+
+
+def fewest_shared(n_pairs: int, min_likeness: float) -> int:
+    """How many of a template's pairs any text has that reaches the likeness."""
+    # A text with s of n pairs has at least s itself, so its likeness is at most 2 s / (s + n).
+    return max(1, math.ceil(n_pairs * min_likeness / (2 - min_likeness) - 1e-9))
+
+
+def telling_pairs(text: str, min_likeness: float) -> list[str]:
+    """The longest pairs of a template, so many that no text reaches the likeness without one of them."""
+    pairs = sorted(template_pairs(text), key=lambda p: (-len(p), p))
+    return pairs[:len(pairs) - fewest_shared(len(pairs), min_likeness) + 1]
+
 
+def word_pairs(text: Column) -> Column:
+    """The pairs of successive words of a text, in order; case and punctuation do not matter."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " ")), " ")
+    return _with(words, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1),
+                                             lambda a, b: F.concat(a, F.lit(" "), b)))
 
-def word_pairs(passage: Column) -> Column:
-    """The distinct pairs of successive words of a normalised passage."""
-    words = F.filter(F.split(passage, " "), lambda w: w != "")
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                                       F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                                       lambda a, b: F.concat(a, F.lit(" "), b)))
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _template(name: str, text: str, min_likeness: float) -> Column:
+    order = _pairs_in_order(text)
+    times = Counter(order)
+    listed = lambda pairs: F.split(F.lit(",".join(pairs)), ",")
+    return F.struct(F.lit(name).alias("license"), listed(sorted(times)).alias("pairs"),
+                    listed([p if times[p] == 1 else "" for p in order]).alias("marks"),
+                    F.lit(fewest_shared(len(times), min_likeness)).alias("fewest"))
+
+
+def _matches(pairs: Column, hits: Column, template: Column, min_likeness: float) -> Column:
+    """Windows of a text that are like the template. ``hits`` are the text's pairs that any template has."""
+    size = F.size(template["marks"])
+    last = F.greatest(F.size(pairs) - size, F.lit(0))
+    marks = F.filter(F.transform(hits, lambda h: F.struct(
+        h["at"].alias("at"), F.array_position(template["marks"], h["pair"]).cast("int").alias("place"))), lambda m: m["place"] > 0)
+    starts = F.array_distinct(F.transform(marks, lambda m: F.greatest(F.least(m["at"] - m["place"] + 1, last), F.lit(0))))
+
+    def compared(start: Column) -> Column:
+        return _with(F.array_distinct(F.slice(pairs, start + 1, size)), lambda window: _with(
+            F.size(F.array_intersect(window, template["pairs"])), lambda shared: F.struct(
+                # Shared pairs less those that only one side has: of two templates, the longer and closer one gets more.
+                (3 * shared - F.size(window) - F.size(template["pairs"])).alias("lead"),
+                template["license"].alias("license"),
+                (2 * shared / (F.size(window) + F.size(template["pairs"]))).alias("likeness"),
+                start.alias("start"), (start + size).alias("end"))))
+
+    enough = F.size(F.array_intersect(F.transform(hits, lambda h: h["pair"]), template["pairs"])) >= template["fewest"]
+    return F.when((F.size(hits) >= template["fewest"]) & enough, F.filter(
+        F.transform(starts, compared), lambda m: m["likeness"] >= min_likeness)).otherwise(F.array().cast(MATCHES))
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", templates: Mapping[str, Sequence[str]] = TEMPLATES,
                   min_likeness: float = MIN_LIKENESS) -> DataFrame:
     """Every row of ``docs`` with an array column ``licenses`` of ``license`` and ``likeness``, by name.
 
-    Each line and each paragraph of the text is compared with the templates;
-    case, punctuation and white space do not matter. The column replaces one of
-    that name; all other columns stay. Null and empty texts have no licences.
+    Notices are found anywhere in the text; case, punctuation, line breaks and
+    comment signs do not matter. The column replaces one of that name; all other
+    columns stay. Null and empty texts have no licences.
     """
-    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, template_pairs(t))).alias("pairs"))
-                      for name, texts in templates.items() for t in texts])
-    sizes = [len(template_pairs(t)) for texts in templates.values() for t in texts]
-    # With sizes a and b the coefficient is at most 2 min(a, b) / (a + b).
-    fewest, most = min(sizes) * min_likeness / (2 - min_likeness), max(sizes) * (2 - min_likeness) / min_likeness
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    plain = lambda part: F.regexp_replace(part, r"[^a-z0-9]+", " ")
-    passages = F.array_distinct(F.concat(F.transform(F.split(text, "\n"), plain),
-                                         F.transform(F.split(text, r"\n\s*\n"), plain)))
-    sized = F.filter(F.transform(passages, word_pairs), lambda p: F.size(p).between(fewest, most))
-
-    def likenesses(pairs: Column) -> Column:
-        bound = lambda t: 2 * F.least(F.size(pairs), F.size(t["pairs"])) >= min_likeness * (F.size(pairs) + F.size(t["pairs"]))
-        return F.transform(F.filter(known, bound), lambda t: F.struct(
-            t["license"].alias("license"), (2 * F.size(F.array_intersect(pairs, t["pairs"])) / (
-                F.size(pairs) + F.size(t["pairs"]))).alias("likeness")))
-
-    found = F.filter(F.flatten(F.transform(sized, likenesses)), lambda f: f["likeness"] >= min_likeness)
-    return docs.withColumn("licenses", found).withColumn("licenses", F.transform(
+    listed = [(name, text) for name, texts in templates.items() for text in texts]
+    known = F.array(*[_template(name, text, min_likeness) for name, text in listed])
+    telling = sorted({p for _, text in listed for p in telling_pairs(text, min_likeness)})
+    every = sorted({p for _, text in listed for p in template_pairs(text)})
+
+    def found(pairs: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))),
+                        lambda h: h["pair"].isin(every))
+        matches = _with(hits, lambda h: F.flatten(F.transform(known, lambda t: _matches(pairs, h, t, min_likeness))))
+        return F.when(F.exists(pairs, lambda p: p.isin(telling)), matches).otherwise(F.array().cast(MATCHES))
+
+    matches = _with(word_pairs(F.coalesce(F.col(text_col), F.lit(""))), found)
+    return docs.withColumn("licenses", matches).withColumn("licenses", F.transform(
         F.array_sort(F.array_distinct(F.transform("licenses", lambda f: f["license"]))), lambda name: F.struct(
             name.alias("license"), F.array_max(F.transform(F.filter("licenses", lambda f: f["license"] == name),
                                                            lambda f: f["likeness"])).alias("likeness"))))

@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import math
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -103,6 +104,20 @@ def test_licence_notices(spark):
     assert not found[0] and not found[1] and not found[5] and not found[6]
 
 
+def test_notices_are_found_amid_other_text(spark):
+    # Notices and names made up for the test, around known wordings.
+    mit, gpl = licenses.TEMPLATES["MIT"][2], licenses.TEMPLATES["GPL-3.0"][1]
+    comment = lambda *parts: "/*\n" + "\n".join(f" * {line}" for part in parts for line in textwrap.wrap(part, 70)) + "\n */"
+    rows = [(0, "Copyright 2020 Jane Doe. Licensed under the MIT License.", "MIT"),
+            (1, "We were told that all of it was released under the MIT License, and so we went on.", "MIT"),
+            (2, comment("Copyright (c) 2020 Jane Doe", mit, "The above notice shall be kept. " * 9), "MIT"),
+            (3, comment("frob - turns knobs. Copyright (C) 2020 Jane Doe", gpl, "This program comes without any warranty. " * 9), "GPL-3.0"),
+            (4, "word " * 3000 + mit + " word" * 3000, "MIT")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, expected string")
+    for r in licenses.find_licenses(docs).collect():
+        assert [f["license"] for f in r["licenses"]] == [r["expected"]] and r["licenses"][0]["likeness"] > 0.99
+
+
 def test_likeness_is_the_dice_coefficient(spark):
     rng = random.Random(4)
     words = licenses.TEMPLATES["GPL-3.0"][1].split()
