@@ -118,6 +118,15 @@ def test_notices_are_found_amid_other_text(spark):
         assert [f["license"] for f in r["licenses"]] == [r["expected"]] and r["licenses"][0]["likeness"] > 0.99
 
 
+def test_similar_licences_are_told_apart(spark):
+    rows = [(name, f"Copyright 2020 Jane Doe\n{text}\nAll else here is our own work.")
+            for name, texts in licenses.TEMPLATES.items() for text in texts]
+    gpl = licenses.TEMPLATES["GPL-2.0"][1]
+    rows.append(("GPL-2.0", gpl.replace("software:", "software;").replace("Foundation,", "Foundation;")))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "expected string, text string")).collect()
+    assert [[f["license"] for f in r["licenses"]] for r in found] == [[r["expected"]] for r in found]
+
+
 def test_likeness_is_the_dice_coefficient(spark):
     rng = random.Random(4)
     words = licenses.TEMPLATES["GPL-3.0"][1].split()
@@ -128,11 +137,13 @@ def test_likeness_is_the_dice_coefficient(spark):
     found = licenses.find_licenses(spark.createDataFrame(rows, "i int, text string")).collect()
     for r in found:
         own = set(licenses.template_pairs(r["text"]))
-        best = {}
+        alike = []
         for name, texts in licenses.TEMPLATES.items():
-            like = max(2 * len(own & (t := set(licenses.template_pairs(x)))) / (len(own) + len(t)) for x in texts)
-            if like >= licenses.MIN_LIKENESS:
-                best[name] = pytest.approx(like)
+            for known in map(set, map(licenses.template_pairs, texts)):
+                like = 2 * len(own & known) / (len(own) + len(known))
+                if like >= licenses.MIN_LIKENESS:
+                    alike.append((3 * len(own & known) - len(own) - len(known), like, name))
+        best = {name: pytest.approx(like) for _, like, name in [max(alike)]} if alike else {}
         assert {f["license"]: f["likeness"] for f in r["licenses"]} == best
 
 
