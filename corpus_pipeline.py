@@ -34,8 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How often the training mix takes each document, and in which slots. Texts stay where they are."""
-    return mixing.mix_sources(docs)
+    """The training mix: the texts to train on, by slot and place."""
+    return mixing.mix_texts(docs)
 
 
 STAGES = [

@@ -20,11 +20,12 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 1 << 16
 #: Documents of a source that are put in order together; the streams of larger sources are joined from such bins.
 DOCS_IN_ORDER = 10_000
+SPACE = r"\x20\x09-\x0D"
 
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -87,13 +88,61 @@ def _in_stream(sized: DataFrame, targets: DataFrame) -> DataFrame:
     before = placed.groupBy("rank", "bin").agg(F.sum("size").alias("words")).select(
         F.col("rank").alias("r"), F.col("bin").alias("b"),
         (F.sum("words").over(Window.partitionBy("rank").orderBy("bin")) - F.col("words")).alias("before"))
-    in_bin = Window.partitionBy("rank", "bin").orderBy("shuffled", "id", "size").rowsBetween(
+    in_bin = Window.partitionBy("rank", "bin").orderBy("shuffled", "id", "size", "text_hash").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return placed.withColumn("start", F.sum("size").over(in_bin) - F.col("size")).join(
         before, (F.col("rank") == F.col("r")) & (F.col("bin") == F.col("b"))).withColumn(
         "start", F.col("start") + F.col("before"))
 
 
+def _words(text: Column, first: Column, n: Column) -> Column:
+    """``n`` words of a text after the ``first`` ones, with the white space that follows each."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+[{SPACE}]*"), F.lit(0)),
+                                (first + 1).cast("int"), n.cast("int")), "")
+
+
+def _mixed(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: Sequence[float], max_repeats: int,
+           block_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs``, numbered and with their source's target, and the pieces of text that the mix takes."""
+    numbered = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("own_source"),
+        word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")), "texts")
+    sized = numbered.drop("text")
+    targets = materialize(source_targets(sized.withColumnRenamed("own_source", "source"), weights, max_repeats), "targets")
+    placed = materialize(_in_stream(sized, targets).select(
+        "row", "id", "source", "rank", "size", "source_size", "target", "start"), "stream")
+    # The stream runs round and round until the target is reached.
+    rounds = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
+    turns = placed.where("size > 0 and round(target) > 0").withColumn("turn", F.explode(rounds)).withColumn(
+        "begin", F.col("start") + F.col("turn") * F.col("source_size")).withColumn(
+        "end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("long"))).where("begin < end")
+    pieces = turns.withColumn("block", F.explode(F.sequence(
+        F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))))
+    opening = F.col("block") * block_words
+    first = F.greatest("begin", opening)
+    ranges = pieces.join(schedule(targets, block_words), ["rank", "block"]).select(
+        "slot", (first - opening).alias("place"), "row", "id", "source", "size", (first - F.col("begin")).alias("first_word"),
+        (F.least("end", opening + block_words) - first).alias("n_words"))
+    whole = F.col("n_words") == F.col("size")
+    return placed, ranges.join(numbered.select("row", "text"), "row").withColumn(
+        "text", F.when(whole, F.col("text")).otherwise(_words(F.col("text"), F.col("first_word"), F.col("n_words"))))
+
+
+def mix_texts(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+              weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+              block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The training mix: pieces of text, in the order of ``slot`` and ``place``.
+
+    ``place`` is the number of words before the piece in its slot. The piece
+    holds ``n_words`` words of the document after its ``first_word`` first ones;
+    documents are cut only where a block or the target ends. Which documents are
+    taken, and how often, is described at ``mix_sources``.
+    """
+    return _mixed(docs, id_col, source_col, text_col, weights, max_repeats, block_words)[1].select(
+        "slot", "place", F.col("id").alias(id_col), F.col("source").alias(source_col), "first_word", "n_words",
+        F.col("text").alias(text_col))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -106,26 +155,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     Null and empty texts have size 0 and are never taken. Rows without a source
     form a source of their own. Repeated rows count each time. The order depends
-    on ids and sizes only, so reruns agree.
+    on ids and texts only, so reruns agree. The counts are those of the mixed texts.
     """
-    sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("own_source"),
-                                    word_count(F.col(text_col)).alias("size")), "sizes")
-    targets = materialize(source_targets(sized.withColumnRenamed("own_source", "source"), weights, max_repeats), "targets")
-    placed = materialize(_in_stream(sized, targets).select(
-        "id", "source", "rank", "size", "source_size", "target", "start"), "stream")
-    # The stream runs round and round until the target is reached.
-    rounds = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    goal = F.round("target").cast("long")
-    turns = placed.where("size > 0 and round(target) > 0").select(
-        "rank", "start", "size", goal.alias("goal"), "source_size", F.explode(rounds).alias("turn")).select(
-        "rank", "start", (F.col("start") + F.col("turn") * F.col("source_size")).alias("begin"), "size", "goal").select(
-        "rank", "start", "begin", F.least(F.col("begin") + F.col("size"), "goal").alias("end")).where("begin < end")
-    pieces = turns.select("rank", "start", "begin", "end", F.explode(F.sequence(
-        F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("block"))
-    words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    taken = pieces.join(schedule(targets, block_words), ["rank", "block"]).groupBy(
-        F.col("rank").alias("r"), F.col("start").alias("s")).agg(
-        F.sum(words).cast("long").alias("words"), F.array_sort(F.collect_set("slot")).alias("slots"))
-    return placed.join(taken, (F.col("rank") == F.col("r")) & (F.col("start") == F.col("s")) & (F.col("size") > 0), "left").select(
+    placed, pieces = _mixed(docs, id_col, source_col, text_col, weights, max_repeats, block_words)
+    taken = pieces.groupBy("row").agg(F.sum(word_count(F.col("text"))).alias("words"),
+                                      F.array_sort(F.collect_set("slot")).alias("slots"))
+    return placed.join(taken, "row", "left").select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target",
         F.coalesce("words", F.lit(0)).cast("long").alias("taken"), F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"))
