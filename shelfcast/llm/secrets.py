@@ -34,6 +34,8 @@ class CharacterClass(NamedTuple):
 CLASSES = (
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.8),
+    # Of random keys of 20 letters and digits, 99% reach 3.4 bits. Paths and names seldom have such a run.
+    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z0-9]{20})(?:[A-Z0-9+/_=-]+|[a-z0-9+/_=-]+)$", 3.4),
     CharacterClass(r"^(?=.*[0-9])(?:[A-Z0-9+/_=-]+|[a-z0-9+/_=-]+)$", 3.8),
 )
 
