@@ -138,6 +138,14 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
+def _grouped_prints(prints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint with the smallest id that has it, and ``root``, which all of its group share."""
+    firsts = prints.groupBy("print").agg(F.min("id").alias("first_id"))
+    groups = connected_components(fingerprint_links(firsts.select("print"), radius))
+    return firsts.join(groups, F.col("print") == F.col("node"), "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Per row of ``docs``: its id, ``fingerprint`` (long) and ``component_id``.
@@ -149,10 +157,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"),
                                      fingerprints(shingle_words)(F.col(text_col)).alias("print")), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("id").alias("first_id"))
-    groups = connected_components(fingerprint_links(firsts.select("print"), radius))
-    labelled = firsts.join(groups, F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("root"))
+    labelled = _grouped_prints(prints, radius)
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = materialize(labelled.join(smallest, "root").select("print", "component_id"), "components")
     return prints.join(components, "print").select(
@@ -163,9 +168,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest id.
 
-    Repeated rows are reduced to one. Different rows that share an id stay or go
-    together. Rows without an id cannot be named for removal, so they stay.
+    Each row is judged by its own text, also if other rows share its id. Rows
+    without an id stay only if no row of their group has one, and then one does.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
-    removed = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("removed_id"))
-    return docs.join(removed, F.col(id_col) == F.col("removed_id"), "left_anti").dropDuplicates()
+    marked = docs.select(F.col(id_col).alias("id"), fingerprints(shingle_words)(F.col(text_col)).alias("print"),
+                         F.xxhash64(text_col).alias("text_hash"), F.struct("*").alias("doc"))
+    groups = _grouped_prints(materialize(marked.select("id", "print"), "fingerprints"), radius)
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "print")).alias("kept")).select(
+        F.col("kept.first_id").alias("kept_id"), F.col("kept.print").alias("kept_print"))
+    stay = marked.join(kept, (F.col("print") == F.col("kept_print")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return stay.groupBy("print").agg(F.min_by("doc", "text_hash").alias("doc")).select("doc.*")
