@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
-    decontamination, language_model, licenses, mixing, quality, secrets, simhash, tokens, toxicity, warc)
+    decontamination, filter_audit, language_model, languages, licenses, mixing, phrases, quality,
+    secrets, simhash, tokens, toxicity, warc)
 from shelfcast.session import run_dir
 
 TOKEN_LIMIT = 1024
@@ -97,3 +98,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a training mix of all sources takes from every document."""
     return mixing.mix_sources(read(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "slots")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones in three of four parts."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(docs.where(id_hash(4) != 2))
+    return languages.predict_language(model, docs.select("doc_id", "text")).select(
+        "doc_id", (id_hash(4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read(spark, data_dir, "documents").select("lang", "text"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, and the good and toxic documents among it."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "source", filter_audit.text_digest(F.col("text")).alias("digest"),
+        filter_audit.text_statistics(F.col("text")).alias("text"))
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
+    words, text = F.col("text.words"), F.col("text")
+    failures = {
+        "A": words < 200,
+        "B": 100 * text["distinct_words"] < 50 * words,
+        "C": 100 * text["capitals"] > 2 * text["characters"],
+        "D": text["marks"] > 0,
+        "E": F.col("repeats"),
+    }
+    return filter_audit.audit_filters(
+        filter_audit.with_repeats(docs).join(labels, "doc_id", "left"), failures, part=F.col("source"), doc_id=F.col("doc_id"),
+        groups={"good": F.col("good") == 1, "toxic": F.col("toxic") == 1})
