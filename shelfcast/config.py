@@ -93,16 +93,16 @@ def z_for_service_level(level: float) -> float:
 class BoostingParams:
     """Settings of one boosted-tree stage.
 
-    ``patience`` is how many rounds without a gain on the validation month end
-    the search for the best round, and ``max_rounds`` bounds it. Every round
-    costs a few passes over the training rows, so the default bound is low; a
-    training that may take longer should set it above the patience. A smaller
+    The search for the best round ends when the validation month has seen
+    ``patience`` rounds without a gain; ``max_rounds`` only bounds a search that
+    keeps improving. Every round costs a few short passes over the training rows,
+    about one for each level of its tree, so trees are shallow. A smaller
     ``step_size`` fits more finely and needs more rounds.
     """
 
-    max_rounds: int = 40
+    max_rounds: int = 6000
     step_size: float = 0.15
-    max_depth: int = 5
+    max_depth: int = 3
     max_bins: int = 64
     min_instances_per_node: int = 20
     subsampling_rate: float = 1.0
@@ -113,4 +113,10 @@ class BoostingParams:
 
 OCCURRENCE_PARAMS = BoostingParams()
 MAGNITUDE_PARAMS = BoostingParams()
-BASELINE_PARAMS = BoostingParams(max_depth=4)
+BASELINE_PARAMS = BoostingParams()
+
+# The backtest trains a model for each origin, so its searches are shorter.
+BACKTEST_PARAMS = BoostingParams(step_size=0.3, patience=25)
+
+# Months forecast by the backtest, each by a model that knows only the months before it.
+BACKTEST_ORIGINS = (28, 29, 30, 31, 32, 33)
