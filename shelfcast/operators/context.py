@@ -47,6 +47,18 @@ def shop_context(monthly: DataFrame) -> DataFrame:
     ).select(_next_month(), C.SHOP, "shop_mean", "shop_items")
 
 
+def group_context(monthly: DataFrame, id_col: str, groups: DataFrame, group_col: str, name: str) -> DataFrame:
+    """Per (month, group of ids): mean demand and row count, keyed m + 1.
+
+    ``groups`` gives each id its group; rows of ids without one are left out.
+    Rows are summed per id first, so a hot id joins its group as one row a month.
+    """
+    by_id = monthly.groupBy(C.MONTH, id_col).agg(F.sum(C.TARGET).alias("_sum"), F.count("*").alias("_n"))
+    return by_id.join(groups, id_col).groupBy(C.MONTH, group_col).agg(
+        (F.sum("_sum") / F.sum("_n")).alias(f"{name}_mean"), F.sum("_n").alias(f"{name}_pairs"),
+    ).select(_next_month(), group_col, f"{name}_mean", f"{name}_pairs")
+
+
 def by_month_map(df: DataFrame, keys: list[str], value_cols: list[str], name: str) -> DataFrame:
     """Fold rows keyed (month, *keys) into one row per key with a month -> values map.
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
+from shelfcast.operators.context import by_month_map
 from shelfcast.operators.histogram import histogram
+from shelfcast.operators.profiling import demand_pattern
 from shelfcast.session import materialize
 from shelfcast.operators.quantiles import quantile_array
 
@@ -46,6 +48,32 @@ def residual_histogram(df: DataFrame, bins: int = 80, by=("model",)) -> DataFram
     return histogram(df.withColumn("_res", _res()), "_res", bins, by=by)
 
 
+def rmse_by_demand_class(latest: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per model, month and demand class: forecasts, their error, and the error of last month's demand.
+
+    A pair's class is that of its months before the forecast month. Its history
+    joins each forecast as one map of months, from which the class and both
+    demands are read.
+    """
+    history = by_month_map(monthly, list(C.PAIR), [C.TARGET], "_history")
+    rows = latest.where(F.col("yhat").isNotNull()).join(history, list(C.PAIR), "left")
+    demand = lambda month: F.coalesce(F.try_element_at("_history", month)[C.TARGET], F.lit(0.0))
+    sold = F.filter(F.map_entries("_history"), lambda e: (e["key"] < F.col(C.MONTH)) & (e["value"][C.TARGET] > 0))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    rows = rows.select(
+        "model", C.MONTH, "yhat", demand(F.col(C.MONTH)).alias("y"), demand(F.col(C.MONTH) - 1).alias("lag1"),
+        F.array_min(F.transform(sold, lambda e: e["key"])).alias("first"),
+        F.transform(sold, lambda e: e["value"][C.TARGET]).alias("sizes"))
+    # Null without a selling month.
+    mean = total(F.col("sizes")) / F.nullif(F.size("sizes"), F.lit(0))
+    rows = rows.withColumn("mean", mean)
+    spread = total(F.transform("sizes", lambda x: F.pow(x - F.col("mean"), F.lit(2)))) / F.nullif(F.size("sizes"), F.lit(0))
+    interval = (F.col(C.MONTH) - F.col("first")) / F.nullif(F.size("sizes"), F.lit(0))
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col("y") - F.col(c), F.lit(2))))
+    return rows.groupBy("model", C.MONTH, demand_pattern(interval, spread / F.pow("mean", F.lit(2))).alias("demand_class")).agg(
+        F.count("*").alias("n"), error("yhat").alias("rmse"), error("lag1").alias("rmse_lag1"))
+
+
 def decile_calibration(df: DataFrame, by=("model", C.MONTH), bins: int = 10) -> DataFrame:
     """Mean actual against mean forecast in value bins of the forecast.
 

@@ -11,6 +11,8 @@ full window length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,6 +127,16 @@ def price_columns(cap: Column) -> dict[str, Column]:
     }
 
 
+def cap_log_prices(features: DataFrame, cap: float) -> DataFrame:
+    """Features whose prices were not capped, as ``cap`` would have made them.
+
+    Logarithms keep the order of prices, so capping them afterwards is the same.
+    """
+    top = F.lit(math.log1p(cap))
+    capped = features.withColumns({c: F.least(c, top) for c in ("log_price_last", "item_log_price_mean")})
+    return capped.withColumn("price_gap_item", F.col("log_price_last") - F.col("item_log_price_mean"))
+
+
 def intermittency_columns(any_count: bool = False) -> dict[str, Column]:
     """Selling rate, mean size of selling months and mean interval over six months.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
-from shelfcast.operators.context import by_month_map, global_context, item_context, shop_context
+from shelfcast.operators.context import by_month_map, global_context, group_context, item_context, shop_context
 from shelfcast.operators.quantiles import quantile_array
 from shelfcast.session import materialize, shuffle_partitions
 
@@ -145,6 +145,31 @@ def build_panel(monthly: DataFrame, pairs: DataFrame, test_block: int | Column |
     return rows.select(*cols)
 
 
+def group_context_panel(monthly: DataFrame, pairs: DataFrame, categories: DataFrame, cities: DataFrame,
+                        test_block: int | Column | None = None) -> DataFrame:
+    """Every pair and month with last month's demand of the item's category and of the shop's city.
+
+    ``categories`` gives items a ``category_id`` and ``cities`` shops a ``city``,
+    each id once. A statistic is 0 without rows and where the group is unknown.
+    Like the panel itself, this joins only at pair level.
+    """
+    rows = pairs.select(*C.PAIR)
+    for id_col, groups, group_col, name in ((C.ITEM, categories, "category_id", "category"), (C.SHOP, cities, "city", "city")):
+        by_group = by_month_map(group_context(monthly, id_col, groups, group_col, name), [group_col],
+                                [f"{name}_mean", f"{name}_pairs"], f"_{name}")
+        # Written first, so that Spark knows their sizes when it picks the joins.
+        by_id = materialize(groups.join(by_group, group_col).select(id_col, f"_{name}"), f"{name}_context")
+        rows = rows.join(by_id, id_col, "left")
+    rows = rows.repartition(shuffle_partitions(pairs.sparkSession), *C.PAIR).select(
+        "*", F.explode(F.sequence(F.lit(0), _month_bound(monthly, test_block))).alias(C.MONTH))
+    stats = []
+    for name in ("category", "city"):
+        of_month = F.try_element_at(f"_{name}", F.col(C.MONTH))
+        stats += [F.coalesce(of_month[f"{name}_mean"], F.lit(0.0)).alias(f"{name}_mean"),
+                  F.coalesce(of_month[f"{name}_pairs"], F.lit(0)).cast("long").alias(f"{name}_pairs")]
+    return rows.select(*C.PAIR, F.col(C.MONTH).cast("int"), *stats)
+
+
 def temporal_split(panel: DataFrame, max_block: int | Column) -> Column:
     """Split label per panel row: train before ``max_block``, valid at it, test after."""
     mb = max_block if isinstance(max_block, Column) else F.lit(int(max_block))

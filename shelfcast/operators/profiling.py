@@ -41,6 +41,18 @@ def table_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def data_dictionary(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: place, Spark type name, percent of nulls (null for an empty table) and meaning.
+
+    The meaning is the column's comment in the schema's metadata, or else its name.
+    """
+    shares = df.agg(*[F.avg(F.col(f"`{c}`").isNull().cast("double") * 100).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    entries = [F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
+                        F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"_{i}").alias("null_percent"),
+                        F.lit(f.metadata.get("comment", f.name)).alias("meaning")) for i, f in enumerate(df.schema)]
+    return shares.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries)))
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Percent of missing values per column, highest first (blank text counts as missing)."""
     def missing(c: str):
@@ -225,6 +237,14 @@ def recency_histogram(monthly_raw: DataFrame, most: int = 24) -> DataFrame:
     return months.join(counts, "recency", "left").select("recency", F.coalesce("n", F.lit(0)).alias("n"))
 
 
+def demand_pattern(interval: Column, cv2: Column) -> Column:
+    """Class of a pair from its months per selling month and the squared variation of its sales; null for no sales."""
+    steady = F.round(cv2, 6) < 0.49
+    return (F.when(interval.isNull(), "no_sales")
+            .when(F.round(interval, 6) < 1.32, F.when(steady, "smooth").otherwise("erratic"))
+            .otherwise(F.when(steady, "intermittent").otherwise("lumpy")))
+
+
 def demand_class(monthly: DataFrame, pairs: DataFrame, last_month: Column) -> DataFrame:
     """Each pair's demand pattern, from how often it sells and how much its sales vary.
 
@@ -234,12 +254,9 @@ def demand_class(monthly: DataFrame, pairs: DataFrame, last_month: Column) -> Da
     sold = monthly.where(F.col(C.TARGET) > 0).groupBy(*C.PAIR).agg(
         F.min(C.MONTH).alias("_first"), F.count("*").alias("_k"),
         F.pow(F.stddev_pop(C.TARGET) / F.avg(C.TARGET), F.lit(2)).alias("cv2"))
-    interval, steady = F.round("interval", 6), F.round("cv2", 6) < 0.49
     return pairs.select(*C.PAIR).join(sold, list(C.PAIR), "left").withColumn(
         "interval", (last_month - F.col("_first") + 1) / F.col("_k")).select(
-        *C.PAIR, "interval", "cv2",
-        F.when(F.col("_k").isNull(), "no_sales").when(interval < 1.32, F.when(steady, "smooth").otherwise("erratic"))
-        .otherwise(F.when(steady, "intermittent").otherwise("lumpy")).alias("demand_class"))
+        *C.PAIR, "interval", "cv2", demand_pattern(F.col("interval"), F.col("cv2")).alias("demand_class"))
 
 
 def monthly_quantiles(monthly_raw: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:

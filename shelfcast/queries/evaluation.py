@@ -238,3 +238,26 @@ SELECT model, date_block_num, count(*) AS n, sqrt(avg((yhat - y) * (yhat - y)))
 FROM scored GROUP BY 1, 2
 UNION ALL
 SELECT 'lag1', date_block_num, count(*), sqrt(avg((lag1 - y) * (lag1 - y))), avg(y - lag1) FROM u GROUP BY 2"""
+
+
+def rmse_by_demand_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each stored model per month and demand class, beside that of last month's demand."""
+    return ev.rmse_by_demand_class(_latest(spark, data_dir), common.monthly(spark, data_dir))
+
+
+RMSE_BY_DEMAND_CLASS_SQL = f"""WITH {SCORED},
+sold AS (SELECT s.model, s.date_block_num, s.shop_id, s.item_id, any_value(s.yhat) AS yhat, any_value(s.y) AS y,
+                any_value(s.lag1) AS lag1, count(m.item_id) AS k, min(m.date_block_num) AS first_month,
+                var_pop(m.item_cnt_month) / avg(m.item_cnt_month) ** 2 AS cv2
+         FROM scored s
+         LEFT JOIN monthly m ON m.shop_id = s.shop_id AND m.item_id = s.item_id AND m.item_cnt_month > 0
+                            AND m.date_block_num < s.date_block_num
+         GROUP BY 1, 2, 3, 4),
+classed AS (SELECT *, CASE WHEN k = 0 THEN 'no_sales'
+                           WHEN round((date_block_num - first_month) / k, 6) < 1.32
+                             THEN CASE WHEN round(cv2, 6) < 0.49 THEN 'smooth' ELSE 'erratic' END
+                           WHEN round(cv2, 6) < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS demand_class
+            FROM sold)
+SELECT model, date_block_num, demand_class, count(*) AS n, sqrt(avg((y - yhat) ** 2)) AS rmse,
+       sqrt(avg((y - lag1) ** 2)) AS rmse_lag1
+FROM classed GROUP BY 1, 2, 3"""

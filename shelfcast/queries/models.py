@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
+from shelfcast.operators import backtest, replenishment
 from shelfcast.operators import features as feats
 from shelfcast.operators import model as M
-from shelfcast.operators.forecasts import forecast_for_requests
+from shelfcast.operators.forecasts import forecast_for_requests, latest_model_forecasts, scored_rows
+from shelfcast.operators.monthly import monthly_from_raw
 from shelfcast.operators.panel import build_panel, requested_pairs
 from shelfcast.plans import stages
 from shelfcast.queries import common
-from shelfcast.session import ensure_checkpoint_dir, job_dir, run_dir
+from shelfcast.session import ensure_checkpoint_dir, job_dir, materialize, run_dir
 from shelfcast.sources.outputs import write_forecast_csv
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import read_table, table_path
 
 KEYS = [C.SHOP, C.ITEM]
 
+#: Part of the folder name of stored features and models: raise it when a feature's formula or the training changes.
+FORMULAS = 2
+
 
 def _root(spark: SparkSession, data_dir: str) -> str:
     inputs = [table_path(data_dir, name) for name in ("daily_sales", "forecast_requests")]
-    return job_dir(spark, "forecast", inputs, (C.FEATURE_COLS, C.OCCURRENCE_PARAMS, C.MAGNITUDE_PARAMS))
+    return job_dir(spark, "forecast", inputs, (FORMULAS, C.FEATURE_COLS, C.OCCURRENCE_PARAMS, C.MAGNITUDE_PARAMS))
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> str:
@@ -117,6 +122,63 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.forecast_end_to_end(spark, common.sales(spark, data_dir), common.requests(spark, data_dir), root)
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the loss reduction in both stages of the trained model, in the order of the manifest."""
+    bundle, *fitted = stages.load_bundle(spark, _trained(spark, data_dir))
+    cols = bundle["feature_cols"]
+    return spark.createDataFrame(
+        [(stage.name, position, feature, share) for stage in fitted
+         for position, (feature, share) in enumerate(zip(cols, M.feature_importance(stage, cols)), 1)],
+        "stage string, position int, feature string, importance double")
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the hurdle model on each of the last six labelled months, trained anew on the months before it."""
+    ensure_checkpoint_dir(spark)
+    forecasts = backtest.rolling_origin_forecasts(
+        common.monthly(spark, data_dir), requested_pairs(common.requests(spark, data_dir)))
+    return materialize(backtest.backtest_errors(forecasts), "backtest")
+
+
+def _scored_split(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """The trained model's forecast of every pair in the month of a split, with its demand there and the month before."""
+    _, occurrence, magnitude = stages.load_bundle(spark, root)
+    return M.hurdle_predict(occurrence, magnitude, stages.read_split(spark, root, split), keys=(*KEYS, "y", "cnt_lag_1"))
+
+
+def plan_next_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every requested item each shop orders for the next month.
+
+    The stock to start with is the forecast and a safety stock from the same
+    model's error in the last labelled month; last month's demand stands for the
+    stock on hand.
+    """
+    root = _trained(spark, data_dir)
+    seen = _scored_split(spark, root, "valid").select(F.lit("hurdle").alias("policy"), "y", F.col("yhat").alias("forecast"))
+    sigma = materialize(seen.groupBy("policy").agg(F.stddev_pop(F.col("y") - F.col("forecast")).alias("sigma")), "forecast_error")
+    coming = _scored_split(spark, root, "test").select(
+        F.lit("hurdle").alias("policy"), *KEYS, F.col("yhat").alias("forecast"), F.col("cnt_lag_1").alias("on_hand"))
+    plan = replenishment.order_plan(coming, sigma=sigma)
+    return materialize(plan.select(*KEYS, "forecast", "safety_stock", "on_hand", "target", "order_qty"), "orders")
+
+
+def review_closed_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, new and last-month forecasts of the month after the history, against its sales delivered since.
+
+    The new forecast comes from the trained model, whose training never reads the later delivery.
+    """
+    root = _trained(spark, data_dir)
+    new = _scored_split(spark, root, "test").select(*KEYS, F.col("yhat").alias("new"), F.col("cnt_lag_1").alias("lag1"))
+    month = stages.load_bundle(spark, root)[0]["test_block"]
+    closed = monthly_from_raw(read_table(spark, data_dir, "month_34_sales")).where(F.col(C.MONTH) == month)
+    stored = latest_model_forecasts(read_table(spark, data_dir, "month_34_forecasts")).where(F.col(C.MONTH) == month)
+    rows = scored_rows(stored, closed).join(new, KEYS)
+    rmse = lambda c: F.sqrt(F.avg(F.pow(F.col("y") - F.col(c), F.lit(2))))
+    return materialize(rows.groupBy("model").agg(
+        F.count("*").alias("n"), rmse("yhat").alias("rmse"), F.avg(F.col("y") - F.col("yhat")).alias("bias"),
+        rmse("new").alias("rmse_new"), rmse("lag1").alias("rmse_lag1")), "month_review")
+
+
 def naive_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's pair demand in the last labelled month as its forecast, written as a file."""
     m = common.monthly(spark, data_dir)

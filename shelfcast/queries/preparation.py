@@ -16,9 +16,10 @@ from shelfcast.operators import cleaning, features, panel as P, profiling
 from shelfcast.operators import context as ctx
 from shelfcast.operators.monthly import forecast_horizon as horizon_of
 from shelfcast.queries import common
-from shelfcast.queries.sql_common import CLEAN_SALES, MONTHLY, PANEL, TYPED_SALES
+from shelfcast.queries.sql_common import CLEAN_SALES, ITEM_AND_SHOP_GROUPS, MONTHLY, PANEL, TYPED_SALES
 from shelfcast.session import run_dir
 from shelfcast.sources.manifest import write_manifest
+from shelfcast.sources.tables import read_item_categories, read_shop_cities
 
 PANEL_KEYS = [C.SHOP, C.ITEM, C.MONTH]
 
@@ -195,6 +196,28 @@ LEFT JOIN i ON i.t = p.date_block_num AND i.item_id = p.item_id
 LEFT JOIN s ON s.t = p.date_block_num AND s.shop_id = p.shop_id"""
 
 
+def category_city_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row with last month's demand of the item's category and the shop's city, also for new items."""
+    return P.group_context_panel(
+        common.monthly(spark, data_dir), P.requested_pairs(common.requests(spark, data_dir)),
+        read_item_categories(spark, data_dir), read_shop_cities(spark, data_dir))
+
+
+CATEGORY_CITY_CONTEXT_SQL = f"""WITH {PANEL},
+{ITEM_AND_SHOP_GROUPS},
+c AS (SELECT m.date_block_num + 1 AS t, category_id, avg(item_cnt_month) AS category_mean, count(*) AS category_pairs
+      FROM monthly m JOIN categories USING (item_id) GROUP BY 1, 2),
+s AS (SELECT m.date_block_num + 1 AS t, city, avg(item_cnt_month) AS city_mean, count(*) AS city_pairs
+      FROM monthly m JOIN cities USING (shop_id) GROUP BY 1, 2)
+SELECT p.shop_id, p.item_id, p.date_block_num,
+       coalesce(category_mean, 0.0) AS category_mean, coalesce(category_pairs, 0) AS category_pairs,
+       coalesce(city_mean, 0.0) AS city_mean, coalesce(city_pairs, 0) AS city_pairs
+FROM panel p
+LEFT JOIN categories ic ON ic.item_id = p.item_id LEFT JOIN cities sc ON sc.shop_id = p.shop_id
+LEFT JOIN c ON c.t = p.date_block_num AND c.category_id = ic.category_id
+LEFT JOIN s ON s.t = p.date_block_num AND s.city = sc.city"""
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar month, year index and cyclic month encodings of months 0..forecast month."""
     m = common.clean(spark, data_dir)

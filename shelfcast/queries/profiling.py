@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import profiling as prof
 from shelfcast.queries import common
 from shelfcast.queries.sql_common import RAW_MONTHLY, SALE_DATE_SQL, TYPED_SALES, histogram_sql, parse_decimal_sql
+from shelfcast.sources.tables import DAILY_SALES, MODEL_FORECASTS, REQUESTS, read_described
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,13 @@ TABLE_SUMMARY_SQL = """SELECT * FROM (VALUES
 ) t("column", data_type, non_null), (SELECT count(*) AS n_rows FROM daily_sales)"""
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, share of nulls and meaning of every column of the sales, the requests and the stored forecasts."""
+    sales, requests, forecasts = (
+        prof.data_dictionary(read_described(spark, data_dir, name), name) for name in (DAILY_SALES, REQUESTS, MODEL_FORECASTS))
+    return sales.union(requests).union(forecasts)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent missing per raw sales column (blank text is missing), highest first."""
     return prof.null_profile(common.sales(spark, data_dir))

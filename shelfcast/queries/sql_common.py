@@ -1,7 +1,7 @@
 """SQL building blocks (DuckDB dialect) for the statements that state what each job returns.
 
 Each block is a common table expression over the raw tables registered as
-views ``daily_sales``, ``forecast_requests`` and ``model_forecasts``.
+views of their names.
 """
 
 # Trimmed decimal text to double; anything else (NaN, empty, junk) to null.
@@ -91,6 +91,12 @@ scored AS (
   WHERE l.yhat IS NOT NULL)"""
 
 
+# Category of each item and city of each shop, where known.
+ITEM_AND_SHOP_GROUPS = """categories AS (
+  SELECT item_id, min(category_id) AS category_id FROM item_categories WHERE category_id IS NOT NULL GROUP BY 1),
+cities AS (SELECT shop_id, min(lower(trim(city))) AS city FROM shop_cities WHERE trim(city) <> '' GROUP BY 1)"""
+
+
 def histogram_sql(values_cte: str, bins: int, by: tuple[str, ...] = ()) -> str:
     """Equal-width histogram over ``vals(v, *by)`` with every bin listed."""
     g = ", ".join(by)

@@ -16,6 +16,36 @@ REQUESTS = "forecast_requests"
 MODEL_FORECASTS = "model_forecasts"
 
 
+#: What the columns of the input tables hold.
+MEANINGS = {
+    DAILY_SALES: {
+        "date": "Day of the sale as delivered text, normally dd.mm.yyyy",
+        "date_block_num": "Month of the sale, counted from 0 for January 2016",
+        "shop_id": "Shop that sold the item",
+        "item_id": "Item sold",
+        "item_price": "Price of one unit as delivered decimal text",
+        "item_cnt_day": "Units sold as delivered decimal text; negative for returned units",
+        "loaded_at": "Time at which the record was loaded",
+    },
+    REQUESTS: {
+        "ID": "Number of the request, under which its forecast is delivered",
+        "shop_id": "Shop to forecast for; null if the request is malformed",
+        "item_id": "Item to forecast; null if the request is malformed",
+    },
+    MODEL_FORECASTS: {
+        "forecast_id": "Number of the issued forecast",
+        "model": "Model that made the forecast, in varying spelling",
+        "date_block_num": "Month that is forecast",
+        "shop_id": "Shop that is forecast",
+        "item_id": "Item that is forecast",
+        "p_sale": "Probability that the pair sells in the month; null for one-stage models",
+        "units_if_sale": "Units expected if the pair sells; null for one-stage models",
+        "yhat": "Forecast units of the month",
+        "created_at": "Time at which the forecast was issued; of several for a key the latest holds",
+    },
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -25,6 +55,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_described(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose columns carry their meaning as the comment of the schema's metadata."""
+    table = read_table(spark, data_dir, name)
+    return table.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": MEANINGS.get(name, {}).get(c, c)})
+                          for c in table.columns])
+
+
 def read_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily sale records: date, month index, ids, price and units as text, load time."""
     return read_table(spark, data_dir, DAILY_SALES)
@@ -40,6 +77,19 @@ def read_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MODEL_FORECASTS)
 
 
+def read_item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id`` and ``category_id`` of items with a known category, each item once."""
+    rows = read_table(spark, data_dir, "item_categories").where("category_id is not null")
+    return rows.groupBy("item_id").agg(F.min("category_id").alias("category_id"))
+
+
+def read_shop_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``shop_id`` and ``city`` of shops with a known city, trimmed and lower-cased, each shop once."""
+    city = F.lower(F.trim("city"))
+    rows = read_table(spark, data_dir, "shop_cities").select("shop_id", city.alias("city")).where("city <> ''")
+    return rows.groupBy("shop_id").agg(F.min("city").alias("city"))
+
+
 def trim_headers(df: DataFrame) -> DataFrame:
     """Strip white space around column names (delivered headers carry it)."""
     return df.toDF(*[c.strip() for c in df.columns])

@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-VIEWS = ("daily_sales", "forecast_requests", "model_forecasts")
+VIEWS = ("daily_sales", "forecast_requests", "model_forecasts", "item_categories", "shop_cities",
+         "month_34_sales", "month_34_forecasts")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
