@@ -109,8 +109,8 @@ def upsert_monthly_demand(spark: SparkSession, data_dir: str, runs: int = 4) ->
     of about equal size by load time; the last run takes everything left.
     """
     sales = common.sales(spark, data_dir)
-    store = job_dir(spark, "monthly_store", [table_path(data_dir, "daily_sales")], grows=True)
-    if inc.has_commits(spark, store):
+    store = job_dir(spark, "monthly_store", [table_path(data_dir, "daily_sales")], inc.COMMIT_SCHEMA, grows=True)
+    if inc.last_commit(spark, store):
         inc.merge_new_sales(spark, sales, store)
         return inc.stored_monthly_demand(spark, store)
     secs = F.col("loaded_at").cast("double")

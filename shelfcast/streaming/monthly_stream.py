@@ -66,7 +66,7 @@ def read_stream_result(spark: SparkSession, out: str) -> DataFrame:
 def monthly_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the daily sales that no earlier call has read through the roll-up, and return the result table."""
     source = table_path(data_dir, "daily_sales")
-    out = job_dir(spark, "monthly_stream", [source], grows=True)
+    out = job_dir(spark, "monthly_stream", [source], inc.COMMIT_SCHEMA, grows=True)
     start_monthly_stream(spark, source, out).awaitTermination()
     return read_stream_result(spark, out)
 

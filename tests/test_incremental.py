@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +38,22 @@ def test_upsert_is_independent_of_run_split(spark, small_dir, scratch_dir, runs)
     assert oracle.compare(got, _batch_result(small_dir)) == []
 
 
+def test_load_times_a_microsecond_apart_count_once(spark, scratch_dir):
+    # Made up for the test: five sales of one item, loaded within four microseconds, two at the same time.
+    start = datetime(2018, 1, 2, 3, 4, 5, 999_997, tzinfo=timezone.utc)
+    sales = spark.createDataFrame(
+        [("01.01.2018", 24, 1, 2, "10.0", str(float(units)), start + timedelta(microseconds=late))
+         for units, late in ((1, 0), (2, 1), (3, 1), (1, 2), (4, 4))],
+        "date string, date_block_num int, shop_id long, item_id long, item_price string, item_cnt_day string, loaded_at timestamp")
+    for cuts in ([0, 1, 2, 3], [1], [2, 2], []):
+        store = f"{scratch_dir}/{len(cuts)}{sum(cuts)}"
+        merged = [inc.merge_new_sales(spark, sales, store, up_to=start + timedelta(microseconds=late)) for late in cuts]
+        merged.append(inc.merge_new_sales(spark, sales, store))
+        row = inc.stored_monthly_demand(spark, store).first()
+        assert sum(merged) == row["n_rows"] == 5 and row["item_cnt_month"] == 11.0
+        assert inc.merge_new_sales(spark, sales, store) == 0
+
+
 def test_failed_run_rerun_counts_rows_once(spark, small_dir, scratch_dir, monkeypatch):
     sales = read_daily_sales(spark, small_dir)
     store = f"{scratch_dir}/store"
