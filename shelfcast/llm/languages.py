@@ -8,11 +8,10 @@ any is known speak for it, down to single letters.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -27,7 +26,6 @@ LONGEST_GRAM = 5
 HELD_COUNTS = 1 << 20
 #: Log frequency, relative to the model's rarest entry, below which a language does not know a word.
 UNSEEN_PENALTY = 2.0
-CACHED_WORDS = 1 << 16
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
@@ -90,34 +88,31 @@ class LanguageModel:
             for lang, unit, weight in rows:
                 table.setdefault(unit, []).append((number[lang], weight - floor))
 
-    def evidence(self, word: str) -> np.ndarray:
-        """Gain in log probability that a word gives each language over one that does not know it."""
-        out = np.zeros(len(self.languages))
+    def evidence(self, word: str) -> list[list[tuple[int, float]]]:
+        """What speaks for a word's language: lists of (language, gain in log probability over one without the entry).
+
+        That is the word itself or else its longest n-grams of which any is known; their mean counts.
+        """
         if word in self.words:
-            for lang, gain in self.words[word]:
-                out[lang] = gain
-            return out
+            return [self.words[word]]
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            known = [self.grams[g] for g in grams_of(word, size) if g in self.grams]
-            if known:
-                for entries in known:
-                    for lang, gain in entries:
-                        out[lang] += gain / len(known)
-                return out
-        return out
-
-    def predictor(self) -> Callable[[str], tuple[str, float]]:
-        """Function of a text to its language and that language's probability, which remembers frequent words."""
-        evidence = lru_cache(CACHED_WORDS)(self.evidence)
-
-        def predict(text: str) -> tuple[str, float]:
-            words = Counter(words_of(text))
-            if not words or not self.languages:
-                return "und", 0.0
-            gains = sum(n * evidence(word) for word, n in words.items())
-            best = int(gains.argmax())
-            return self.languages[best], float(1 / np.exp(gains - gains[best]).sum())
-        return predict
+            if known := [gains for gram in grams_of(word, size) if (gains := self.grams.get(gram))]:
+                return known
+        return []
+
+    def language_of(self, text: str) -> tuple[str, float]:
+        """The language of a text, and its probability against the other languages."""
+        words = words_of(text)
+        if not words or not self.languages:
+            return "und", 0.0
+        gains = [0.0] * len(self.languages)
+        for word in words:
+            evidence = self.evidence(word)
+            for entry in evidence:
+                for lang, gain in entry:
+                    gains[lang] += gain / len(evidence)
+        best = max(gains)
+        return self.languages[gains.index(best)], 1 / sum(math.exp(gain - best) for gain in gains)
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -154,9 +149,8 @@ def predict_language(model: LanguageModel, docs: DataFrame, text_col: str = "tex
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        language_of = sent.value.predictor()
         for batch in texts:
-            found = [language_of(text.as_py() or "") for text in batch]
+            found = [sent.value.language_of(text.as_py() or "") for text in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
                 names=["lang", "score"])

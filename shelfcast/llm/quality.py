@@ -125,12 +125,10 @@ def judge_documents(docs: DataFrame, host_col: str = "source", text_col: str = "
         "host_failures")
     a, b = beta_prior(hosts)
     rates = hosts.select("judged_host", ((F.col("n_failed") + a) / (F.col("n_docs") + a + b)).alias("judged_rate"))
-    kept = ~F.col("quality.base_failed") & (
-        F.col("judged_rate").isNull() | (F.col("judged_rate") <= max_host_failure_rate))
-    return (
-        measured(docs)
-        .join(rates, F.col(host_col) == F.col("judged_host"), "left")
-        .withColumn("quality", F.col("quality").withField("host_failure_rate", F.col("judged_rate"))
-                    .withField("kept", kept))
-        .select(*[F.col(f"`{c}`") for c in docs.columns if c != "quality"], "quality")
-    )
+    # The row stays in one column, so that none of its names can clash with those of the rates.
+    rows = measured(docs).select(F.struct("*").alias("row")).join(
+        rates, F.col("row").getField(host_col) == F.col("judged_host"), "left")
+    measures, rate = F.col("row.quality"), F.col("judged_rate")
+    kept = ~measures["base_failed"] & (rate.isNull() | (rate <= max_host_failure_rate))
+    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "quality"],
+                       measures.withField("host_failure_rate", rate).withField("kept", kept).alias("quality"))

@@ -126,8 +126,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = materialize(labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("labelled_id"), F.col(label_col).cast("double").alias("label")).orderBy(
         F.xxhash64("labelled_id"), "labelled_id", "label").limit(max_rows), "training_labels")
-    rows = docs.join(chosen, F.col(id_col) == F.col("labelled_id")).select(
-        "labelled_id", "label", hashed_terms(F.col(text_col)).alias("terms")).orderBy("labelled_id", "label").toArrow()
+    texts = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("labelled_text"))
+    rows = texts.join(chosen, F.col("text_id") == F.col("labelled_id")).select(
+        "labelled_id", "label", hashed_terms(F.col("labelled_text")).alias("terms")).orderBy("labelled_id", "label").toArrow()
     return FactorizationMachine([np.array(t, np.int32) for t in rows["terms"].to_pylist()], rows["label"].to_numpy())
 
 

@@ -15,12 +15,28 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import filter_audit, languages, phrases, queries
+from shelfcast.llm import filter_audit, languages, phrases, quality, queries, toxicity
 
 CLASHING = "language string, rank int, part string, unit string, n long, share double, first_id long, digest string"
 CLASH = ("x", 1, "y", "z", 2, 0.5, 3, "d")
 
 
+INTERNAL = ("row", "judged_host", "judged_rate", "n_docs", "n_failed", "label", "labelled_id", "labelled_text", "text_id",
+            "terms", "toxicity", "quality", "n", "total", "cell", "component", "node", "fingerprint")
+
+
+def test_columns_may_have_the_names_that_operators_use_inside(spark):
+    texts = ["some good words here"] * 30 + ["awful insult"] * 30
+    docs = spark.createDataFrame([(i, t, "web", *INTERNAL) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, " + ", ".join(f"`{c}` string" for c in INTERNAL))
+    judged = quality.judge_documents(docs)
+    assert sorted(judged.columns) == sorted(docs.columns) and judged.where("judged_host = 'judged_host'").count() == 60
+    labels = docs.select("doc_id", (F.col("doc_id") >= 30).cast("int").alias("toxic"), *[c for c in INTERNAL])
+    scored = toxicity.toxicity_score(toxicity.fit_toxicity(docs, labels), docs)
+    assert sorted(scored.columns) == sorted(docs.columns)
+    assert scored.where("(toxicity >= 0.5) = (doc_id >= 30)").count() == 60
+
+
 # Filter audits
 
 def test_union_sizes_match_sets():
@@ -190,18 +206,15 @@ def test_known_words_speak_by_their_log_frequency(spark):
     model = languages.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
     assert model.languages == ["aa", "bb"]
     floor = math.log(1 / 4) - languages.UNSEEN_PENALTY
-    assert model.evidence("one") == pytest.approx([math.log(3 / 4) - floor, 0])
-    assert model.evidence("two") == pytest.approx([math.log(1 / 4) - floor, math.log(1 / 2) - floor])
+    assert dict(*model.evidence("one")) == pytest.approx({0: math.log(3 / 4) - floor})
+    assert dict(*model.evidence("two")) == pytest.approx({0: math.log(1 / 4) - floor, 1: math.log(1 / 2) - floor})
 
 
 def test_unseen_words_fall_back_to_the_longest_known_grams(spoken):
-    gains = lambda gram: dict(spoken.grams[gram])
-    # Of the four-letter grams of " xinter " only those of "inter" are known, in words of two languages.
-    known = [g for g in languages.grams_of("xinter", 5) if g in spoken.grams]
-    assert known == ["inter", "nter "]
-    want = [sum(gains(g).get(i, 0) for g in known) / len(known) for i in range(3)]
-    assert spoken.evidence("xinter") == pytest.approx(want)
-    assert spoken.evidence("ñ").argmax() == 2 and not spoken.evidence("日本").any()
+    # Of the five-letter grams of " xinter " only those of "inter" are known.
+    assert spoken.evidence("xinter") == [spoken.grams["inter"], spoken.grams["nter "]]
+    assert {lang for lang, _ in spoken.grams["inter"]} == {0, 1}
+    assert [lang for lang, _ in spoken.evidence("ñ")[0]] == [2] and spoken.evidence("日本") == []
 
 
 def test_languages_of_odd_texts(spark, spoken):
