@@ -47,6 +47,9 @@ TAIL_THRESHOLDS = (0.0, 5.0, 10.0, 15.0)
 
 # Replenishment defaults: service level, holding and stockout cost per unit.
 SERVICE_LEVEL = 0.95
+# Items that earn this share of revenue are held at a higher service level.
+PRIORITY_SHARE = 0.8
+PRIORITY_SERVICE_LEVEL = 0.99
 HOLDING_COST = 1.0
 STOCKOUT_COST = 4.0
 FILL_RATE_EPS = 1e-9

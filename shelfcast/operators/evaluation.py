@@ -74,6 +74,21 @@ def rmse_by_demand_class(latest: DataFrame, monthly: DataFrame) -> DataFrame:
         F.count("*").alias("n"), error("yhat").alias("rmse"), error("lag1").alias("rmse_lag1"))
 
 
+def rollup_by_group(rows: DataFrame, categories: DataFrame, cities: DataFrame) -> DataFrame:
+    """Rows, forecast and actual units per category and city, per category, per city and in total.
+
+    A row of an unknown category or city counts in a null group of its level, so
+    each level adds up to the total.
+    """
+    # Units are summed per pair's groups first, so the levels are built from few rows.
+    by_item = rows.join(categories, C.ITEM, "left").join(cities, C.SHOP, "left").groupBy("category_id", "city").agg(
+        F.count("*").alias("n"), F.sum("yhat").alias("forecast"), F.sum("y").alias("actual"))
+    level = F.element_at(F.array(*map(F.lit, ("category_city", "category", "city", "total"))), (F.grouping_id() + 1).cast("int"))
+    return by_item.cube("category_id", "city").agg(
+        level.alias("level"), F.sum("n").alias("n"), F.sum("forecast").alias("forecast"), F.sum("actual").alias("actual")
+    ).select("level", "category_id", "city", "n", "forecast", "actual").where("n > 0")
+
+
 def decile_calibration(df: DataFrame, by=("model", C.MONTH), bins: int = 10) -> DataFrame:
     """Mean actual against mean forecast in value bins of the forecast.
 

@@ -170,6 +170,19 @@ def group_context_panel(monthly: DataFrame, pairs: DataFrame, categories: DataFr
     return rows.select(*C.PAIR, F.col(C.MONTH).cast("int"), *stats)
 
 
+def demand_at(monthly: DataFrame, pairs: DataFrame, months: list[int]) -> DataFrame:
+    """Every pair in the given months: demand ``y`` and that of the month before, ``lag1``; 0 without sales.
+
+    Only the demand of these months joins the pairs, not the whole history.
+    """
+    needed = monthly.where(F.col(C.MONTH).isin(sorted({m - back for m in months for back in (0, 1)})))
+    seen = by_month_map(needed, list(C.PAIR), [C.TARGET], "_seen")
+    rows = pairs.select(*C.PAIR).join(seen, list(C.PAIR), "left").select(
+        "*", F.explode(F.array(*[F.lit(m) for m in months])).alias(C.MONTH))
+    demand = lambda month: F.coalesce(F.try_element_at("_seen", month)[C.TARGET], F.lit(0.0))
+    return rows.select(*C.PAIR, C.MONTH, demand(F.col(C.MONTH)).alias("y"), demand(F.col(C.MONTH) - 1).alias("lag1"))
+
+
 def temporal_split(panel: DataFrame, max_block: int | Column) -> Column:
     """Split label per panel row: train before ``max_block``, valid at it, test after."""
     mb = max_block if isinstance(max_block, Column) else F.lit(int(max_block))

@@ -16,6 +16,7 @@ from shelfcast.functions.dates import calendar_month, calendar_year, parse_sale_
 from shelfcast.functions.numeric import clip, parse_decimal
 from shelfcast.operators.histogram import exact_quantiles, histogram
 from shelfcast.operators.quantiles import quantile_array
+from shelfcast.session import materialize
 
 NUMERIC_SALES_COLS = ("date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day")
 TEXT_NUMBER_COLS = ("item_price", "item_cnt_day")
@@ -96,7 +97,8 @@ def price_histogram(sales: DataFrame, bins: int = 100) -> DataFrame:
 
 def capped_price_histogram(sales: DataFrame, q: float = 0.99, bins: int = 100) -> DataFrame:
     """Histogram of prices after capping them at their own interpolated q-quantile."""
-    prices = sales.select(parse_decimal("item_price").alias("p")).where(F.col("p").isNotNull())
+    # Written, since the search for the quantile reads its input several times.
+    prices = materialize(sales.select(parse_decimal("item_price").alias("p")).where(F.col("p").isNotNull()), "prices")
     cap = quantile_array(prices, "p", [q]).select(F.try_element_at("_q", F.lit(1))).scalar()
     return histogram(prices, F.when(F.col("p") > cap, cap).otherwise(F.col("p")), bins)
 
@@ -209,7 +211,8 @@ def months_with_sales_per_pair(monthly_raw: DataFrame) -> DataFrame:
 def months_with_sales(monthly_raw: DataFrame, qs=(0.5, 0.75, 0.9, 0.95, 0.99)) -> DataFrame:
     """Interpolated quantiles over observed pairs of their number of selling months."""
     names = tuple(f"q{int(round(q * 100))}" for q in qs)
-    return exact_quantiles(months_with_sales_per_pair(monthly_raw), "k", qs, names)
+    # Written, since the search for the quantiles reads its input several times.
+    return exact_quantiles(materialize(months_with_sales_per_pair(monthly_raw), "selling_months"), "k", qs, names)
 
 
 def months_with_sales_histogram(monthly_raw: DataFrame, bins: int = 40) -> DataFrame:
@@ -262,7 +265,9 @@ def demand_class(monthly: DataFrame, pairs: DataFrame, last_month: Column) -> Da
 def monthly_quantiles(monthly_raw: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Per month: interpolated quantiles of unclipped monthly pair demand."""
     names = tuple(f"q{int(round(q * 100))}" for q in qs)
-    return exact_quantiles(monthly_raw, C.TARGET, qs, names, by=[C.MONTH])
+    # Written, since the search for the quantiles reads its input several times.
+    units = materialize(monthly_raw.select(C.MONTH, C.TARGET), "monthly_units")
+    return exact_quantiles(units, C.TARGET, qs, names, by=[C.MONTH])
 
 
 def clipped_demand_histogram(monthly_raw: DataFrame, bins: int = 50) -> DataFrame:

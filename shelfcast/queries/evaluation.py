@@ -14,10 +14,13 @@ from shelfcast.operators import evaluation as ev
 from shelfcast.operators.forecasts import (
     forecast_for_requests, latest_model_forecasts as resolve_latest, pairs_scored_by_all, scored_rows,
 )
+from shelfcast.operators.monthly import monthly_from_raw
 from shelfcast.queries import common
-from shelfcast.queries.sql_common import LATEST_FORECASTS, SCORED, histogram_sql
+from shelfcast.queries.sql_common import (
+    CLOSED_MONTH, ITEM_AND_SHOP_GROUPS, LATEST_CLOSED, LATEST_FORECASTS, SCORED, histogram_sql)
 from shelfcast.session import materialize, run_dir
 from shelfcast.sources.outputs import write_forecast_csv
+from shelfcast.sources.tables import read_item_categories, read_shop_cities, read_table
 
 HURDLE = "hurdle_gbt"
 BASELINE = "baseline_gbt"
@@ -261,3 +264,22 @@ classed AS (SELECT *, CASE WHEN k = 0 THEN 'no_sales'
 SELECT model, date_block_num, demand_class, count(*) AS n, sqrt(avg((y - yhat) ** 2)) AS rmse,
        sqrt(avg((y - lag1) ** 2)) AS rmse_lag1
 FROM classed GROUP BY 1, 2, 3"""
+
+
+def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual units of the month after the history, per category and city, with subtotals."""
+    stored = resolve_latest(read_table(spark, data_dir, "month_34_forecasts")).where(F.col("model") == HURDLE)
+    rows = scored_rows(stored, monthly_from_raw(read_table(spark, data_dir, "month_34_sales")))
+    return ev.rollup_by_group(rows, read_item_categories(spark, data_dir), read_shop_cities(spark, data_dir))
+
+
+FORECAST_ROLLUP_SQL = f"""WITH {CLOSED_MONTH}, {LATEST_CLOSED}, {ITEM_AND_SHOP_GROUPS},
+s AS (SELECT category_id, city, yhat, coalesce(item_cnt_month, 0.0) AS y
+      FROM latest_34 l
+      LEFT JOIN monthly_34 m ON m.date_block_num = l.date_block_num AND m.shop_id = l.shop_id AND m.item_id = l.item_id
+      LEFT JOIN categories ic ON ic.item_id = l.item_id LEFT JOIN cities sc ON sc.shop_id = l.shop_id
+      WHERE model = 'hurdle_gbt' AND yhat IS NOT NULL)
+SELECT CASE grouping_id(category_id, city) WHEN 0 THEN 'category_city' WHEN 1 THEN 'category' WHEN 2 THEN 'city'
+            ELSE 'total' END AS level,
+       category_id, city, count(*) AS n, sum(yhat) AS forecast, sum(y) AS actual
+FROM s GROUP BY CUBE (category_id, city) HAVING count(*) > 0"""

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators import backtest, replenishment
-from shelfcast.operators import features as feats
 from shelfcast.operators import model as M
 from shelfcast.operators.forecasts import forecast_for_requests, latest_model_forecasts, scored_rows
-from shelfcast.operators.monthly import monthly_from_raw
-from shelfcast.operators.panel import build_panel, requested_pairs
+from shelfcast.operators.monthly import horizon_values, monthly_from_raw
+from shelfcast.operators.panel import demand_at, requested_pairs
 from shelfcast.plans import stages
 from shelfcast.queries import common
 from shelfcast.session import ensure_checkpoint_dir, job_dir, materialize, run_dir
@@ -182,10 +181,7 @@ def review_closed_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's pair demand in the last labelled month as its forecast, written as a file."""
     m = common.monthly(spark, data_dir)
-    pairs = requested_pairs(common.requests(spark, data_dir))
-    p = build_panel(m, pairs)
-    test_block = m.agg(F.max(C.MONTH) + F.lit(1)).scalar()
-    lag1 = feats.lag_columns((1,))["cnt_lag_1"]
-    scores = p.select(*KEYS, C.MONTH, lag1.alias("yhat")).where(F.col(C.MONTH) == test_block)
-    sub = forecast_for_requests(common.requests(spark, data_dir), scores)
+    requests = common.requests(spark, data_dir)
+    _, month = horizon_values(m)
+    sub = forecast_for_requests(requests, demand_at(m, requested_pairs(requests), [month]), "lag1")
     return write_forecast_csv(spark, sub, run_dir(spark, "naive_forecast_file"))

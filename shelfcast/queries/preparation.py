@@ -14,7 +14,7 @@ from shelfcast.functions.dates import calendar_month, calendar_year, month_cos,
 from shelfcast.functions.numeric import clip
 from shelfcast.operators import cleaning, features, panel as P, profiling
 from shelfcast.operators import context as ctx
-from shelfcast.operators.monthly import forecast_horizon as horizon_of
+from shelfcast.operators.monthly import forecast_horizon as horizon_of, horizon_values
 from shelfcast.queries import common
 from shelfcast.queries.sql_common import CLEAN_SALES, ITEM_AND_SHOP_GROUPS, MONTHLY, PANEL, TYPED_SALES
 from shelfcast.session import run_dir
@@ -449,11 +449,7 @@ def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month's demand as the forecast of every validation and test panel row."""
     m = common.monthly(spark, data_dir)
     pairs = P.requested_pairs(common.requests(spark, data_dir))
-    p = P.build_panel(m, pairs)
-    max_block = m.agg(F.max(C.MONTH)).scalar()
-    lag1 = features.lag_columns((1,))["cnt_lag_1"]
-    return p.select(*PANEL_KEYS, F.col(C.TARGET).alias("y"), clip(lag1, C.CLIP_LO, C.CLIP_HI).alias("yhat")) \
-        .where(F.col(C.MONTH) >= max_block)
+    return P.demand_at(m, pairs, list(horizon_values(m))).select(*PANEL_KEYS, "y", F.col("lag1").alias("yhat"))
 
 
 NAIVE_FORECAST_SQL = _lags_sql("""SELECT shop_id, item_id, date_block_num, item_cnt_month AS y,

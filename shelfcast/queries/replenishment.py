@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
+from shelfcast.functions.numeric import clip
 from shelfcast.operators import replenishment as R
+from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.forecasts import latest_model_forecasts, scored_rows
 from shelfcast.queries import common
 from shelfcast.queries.evaluation import BASELINE, HURDLE, _both_models_last_month, _last_month, _latest
-from shelfcast.queries.sql_common import SCORED, histogram_sql
+from shelfcast.queries.sql_common import LATEST_CLOSED, SCORED, histogram_sql
+from shelfcast.session import materialize
+from shelfcast.sources.tables import read_table
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +141,30 @@ rows AS (SELECT 'hurdle_gbt' AS policy, shop_id, item_id, y, hurdle AS forecast,
          UNION ALL SELECT 'lag1', shop_id, item_id, y, lag1, lag1 FROM both_m)""",
     """SELECT policy, sum(end_inv) + 4.0 * sum(lost) AS total_cost, sum(sales) / (sum(y) + 1e-9) AS fill_rate,
        avg((lost = 0)::DOUBLE) AS service_level FROM o2 GROUP BY policy""")
+
+
+def plan_priority_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock targets of the month after the history, with more safety stock for the items that earn most."""
+    history, coming = (latest_model_forecasts(read_table(spark, data_dir, name)).where(
+        (F.col("model") == HURDLE) & F.col("yhat").isNotNull()) for name in ("model_forecasts", "month_34_forecasts"))
+    sales = materialize(clean_sales(common.sales(spark, data_dir)).groupBy(C.MONTH, C.SHOP, C.ITEM).agg(
+        F.sum("item_cnt_day").alias("units"), F.sum(F.col("item_price") * F.col("item_cnt_day")).alias("revenue")), "monthly_revenue")
+    demand = sales.select(C.MONTH, C.SHOP, C.ITEM, clip("units", C.CLIP_LO, C.CLIP_HI).alias(C.TARGET))
+    earned = sales.where(F.col(C.MONTH) > _last_month(sales) - 12).groupBy(C.ITEM).agg(F.sum("revenue").alias("revenue"))
+    return materialize(R.priority_targets(scored_rows(history, demand), coming, R.priority_items(earned)), "stock_targets")
+
+
+PLAN_PRIORITY_STOCK_SQL = f"""WITH {SCORED}, {LATEST_CLOSED},
+earned AS (SELECT item_id, sum(item_price * item_cnt_day) AS revenue FROM clean
+           WHERE date_block_num > (SELECT max(date_block_num) FROM clean) - 12 GROUP BY 1),
+ranked AS (SELECT item_id, sum(revenue) OVER () AS total,
+                  coalesce(sum(revenue) OVER (ORDER BY revenue DESC, item_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+           FROM earned WHERE revenue > 0),
+sigma AS (SELECT item_id, stddev_pop(y - yhat) AS sigma FROM scored WHERE model = 'hurdle_gbt' GROUP BY 1),
+t AS (SELECT l.shop_id, l.item_id, yhat, r.item_id IS NOT NULL AS priority,
+             coalesce(sigma, 0.0) * CASE WHEN r.item_id IS NULL THEN 1.6449 ELSE 2.3263 END AS safety_stock
+      FROM latest_34 l LEFT JOIN sigma s ON s.item_id = l.item_id
+      LEFT JOIN ranked r ON r.item_id = l.item_id AND before < 0.8 * total
+      WHERE model = 'hurdle_gbt' AND yhat IS NOT NULL)
+SELECT shop_id, item_id, priority, safety_stock, least(greatest(yhat + safety_stock, 0.0), 20.0) AS target FROM t"""

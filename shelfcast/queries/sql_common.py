@@ -69,9 +69,10 @@ raw_monthly AS (
   WHERE date_block_num IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL
   GROUP BY 1, 2, 3)"""
 
+# NaN is compared as text: statistics of a Parquet file may hide it from isnan().
 LATEST_FORECASTS = """latest_n AS (
   SELECT model_n AS model, date_block_num, shop_id, item_id, forecast_id, p_sale, units_if_sale,
-         CASE WHEN isnan(yhat) THEN NULL ELSE yhat END AS yhat, created_at
+         CASE WHEN yhat::VARCHAR <> 'nan' THEN yhat END AS yhat, created_at
   FROM (
     SELECT *, lower(trim(model)) AS model_n,
            row_number() OVER (PARTITION BY lower(trim(model)), date_block_num, shop_id, item_id
@@ -79,6 +80,11 @@ LATEST_FORECASTS = """latest_n AS (
     FROM model_forecasts) f
   WHERE rn = 1)"""
 
+# The same for the month after the history: its sales as monthly_34, its forecasts as latest_34.
+CLOSED_MONTH = MONTHLY.replace("daily_sales", "month_34_sales").replace("typed", "typed_34").replace(
+    "clean", "clean_34").replace("monthly AS", "monthly_34 AS")
+LATEST_CLOSED = LATEST_FORECASTS.replace("FROM model_forecasts", "FROM month_34_forecasts").replace("latest_n", "latest_34")
+
 SCORED = f"""{MONTHLY},
 {LATEST_FORECASTS},
 scored AS (

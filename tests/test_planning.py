@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from shelfcast import config as C
 from shelfcast.config import BoostingParams
-from shelfcast.operators import backtest, profiling
+from shelfcast.operators import backtest, evaluation, profiling, replenishment
 from shelfcast.operators import model as M
 from shelfcast.plans import stages
 from shelfcast.queries import common, models
@@ -103,3 +103,32 @@ def test_data_dictionary_counts_nulls_and_keeps_meanings(spark):
     assert [tuple(r) for r in profiling.data_dictionary(table, "t").collect()] == [
         ("t", "id", 1, "bigint", 50.0, "Number of the row"), ("t", "odd name", 2, "string", 25.0, "odd name")]
     assert [r["null_percent"] for r in profiling.data_dictionary(table.limit(0), "t").collect()] == [None, None]
+
+
+def test_priority_items_earn_most_of_the_revenue(spark):
+    # 100 is the total of positive revenue; 60 + 15 come before the first item of 5, which then passes 80.
+    earned = spark.createDataFrame([(7, 60.0), (3, 15.0), (9, 5.0), (2, 5.0), (4, 5.0), (5, 10.0), (6, -50.0), (8, 0.0)],
+                                   "item_id long, revenue double")
+    chosen = replenishment.priority_items(earned, ranges=3).collect()
+    assert sorted(r["item_id"] for r in chosen) == [3, 5, 7]
+    assert replenishment.priority_items(earned.where("revenue <= 0")).count() == 0
+
+
+def test_rollup_keeps_unknown_groups_apart_from_subtotals(spark):
+    rows = spark.createDataFrame([(1, 1, 2.0, 1.0), (1, 2, 3.0, 5.0), (2, 3, 4.0, 0.0)], "shop_id long, item_id long, yhat double, y double")
+    got = evaluation.rollup_by_group(rows, spark.createDataFrame([(1, 10), (3, 10)], "item_id long, category_id long"),
+                                     spark.createDataFrame([(1, "norda")], "shop_id long, city string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("category_city", 10, "norda", 1, 2.0, 1.0), ("category_city", None, "norda", 1, 3.0, 5.0), ("category_city", 10, None, 1, 4.0, 0.0),
+        ("category", 10, None, 2, 6.0, 1.0), ("category", None, None, 1, 3.0, 5.0),
+        ("city", None, "norda", 2, 5.0, 6.0), ("city", None, None, 1, 4.0, 0.0), ("total", None, None, 3, 9.0, 6.0)}
+
+
+def test_demand_class_of_each_scored_month_by_hand(spark):
+    monthly = spark.createDataFrame([(m, 1, 1, y) for m, y in ((0, 2.0), (1, 2.0), (2, 0.0), (5, 8.0), (6, 4.0))],
+                                    "date_block_num int, shop_id long, item_id long, item_cnt_month double")
+    # Before month 2 the pair sold 2 and 2 in 2 months; before month 6 also 8, three sales in 6 months, cv2 0.5.
+    latest = spark.createDataFrame([("a", m, 1, i, f) for m, i, f in ((0, 1, 1.0), (2, 1, 3.0), (5, 1, 5.0), (6, 1, 7.0), (6, 2, None))],
+                                   "model string, date_block_num int, shop_id long, item_id long, yhat double")
+    got = {r["date_block_num"]: tuple(r)[2:] for r in evaluation.rmse_by_demand_class(latest, monthly).collect()}
+    assert got == {0: ("no_sales", 1, 1.0, 2.0), 2: ("smooth", 1, 3.0, 2.0), 5: ("intermittent", 1, 3.0, 8.0), 6: ("lumpy", 1, 3.0, 4.0)}
