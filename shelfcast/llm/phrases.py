@@ -34,7 +34,7 @@ MIN_COUNT = 30
 #: A phrase is part of a longer one that holds at least this share (in percent) of its occurrences.
 MAX_SHARE_INSIDE = 80
 TOP = 2000
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 #: Cells of the table of hashed pairs. Its bits for frequent cells, 8 MB, go to every task.
 PAIR_CELLS = 1 << 26
 BITMAP_BITS = 1 << 15
