@@ -10,10 +10,10 @@ interval of its own first words, of which it is an extension to the right. So al
 phrases of a shard are listed with their counts, length by length, without
 another look at the text. Counts are summed over the shards.
 
-Most pairs of words are rare, and so is every phrase that holds one. The words and
-pairs of all shards are therefore counted first in a hashed table of fixed size.
-Phrases are extended only over pairs whose cell is frequent. A cell never counts too
-little, so no frequent phrase is lost.
+Most phrases are rare, and so is every longer one that holds them. Before their
+texts are compared, the phrases of all shards are therefore counted in hashed
+tables of fixed size, length by length, and extended only where their cell is
+frequent. A cell never counts too little, so no frequent phrase is lost.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ MIN_COUNT = 30
 MAX_SHARE_INSIDE = 80
 TOP = 2000
 SHARD_WORDS = 1 << 18
-#: Cells of the table of hashed pairs. Its bits for frequent cells, 8 MB, go to every task.
-PAIR_CELLS = 1 << 26
+#: Cells of a table of hashed phrases. Its bits for frequent cells, 8 MB, go to every task.
+PHRASE_CELLS = 1 << 26
 BITMAP_BITS = 1 << 15
 
 BREAK = b"\xff"
@@ -70,48 +70,40 @@ class PhraseIndex:
         order = np.argsort(rank, kind="stable")
         return PhraseIndex(list(number), text[order - 1].astype(np.int32))
 
-    def phrases(self, common=None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: the first words, the rest as numbers of the length before, and the counts.
+    def phrases(self, lang: str, frequent: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length: the first words, the rest as numbers of the length before, the counts and the hashed cells.
 
-        ``common`` tells which words (with a break after them) and pairs may be
-        frequent; only they and phrases made of them are listed. Without it, all
-        words and pairs are, and nothing longer.
+        ``frequent`` has the bits of frequent cells, first for words and pairs and
+        then for each further length. Phrases of other cells, and longer ones that
+        hold them, are left out.
         """
         n = len(self.bwt)
         order = np.argsort(self.bwt, kind="stable")
         lead = np.empty(n, np.int64)
         lead[order] = np.arange(n)  # from a suffix to the one that starts a word earlier
-        sizes = np.bincount(self.bwt, minlength=len(self.vocabulary))
-        words = np.arange(1, len(sizes))
-        if common:
-            words = words[common(words, np.zeros_like(words))]
-        yield words, np.zeros_like(words), sizes[words]
-        number = np.full(len(sizes), -1)
-        number[words] = words
-        inside = number[self.bwt[order]]  # the phrase at the start of each suffix, at first its first word
-        for length in range(2, LONGEST + 1):
-            rows = np.flatnonzero((inside >= 0) & (self.bwt > 0))
-            # The longer phrase extends two: the rest to the left, and what stands before its last word to the right.
-            rows = rows[inside[lead[rows]] >= 0]
-            key = inside[rows] * len(sizes) + self.bwt[rows]
-            found, at, counts = np.unique(key, return_inverse=True, return_counts=True)
-            rest, first = np.divmod(found, len(sizes))
-            if length == 2 and common:
-                kept = common(first, rest)
-                at = np.where(kept, np.cumsum(kept) - 1, -1)[at]
-                first, rest, counts = first[kept], rest[kept], counts[kept]
-            yield first, rest, counts
-            if not common:
-                return
-            inside = np.full(n, -1)
-            inside[lead[rows]] = at
-
-    def cells(self, lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Cells of pairs of words of a language in the table of hashed pairs."""
         seed = xxhash.xxh32_intdigest(lang)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.vocabulary), np.uint64, len(self.vocabulary))
-        mixed = (hashes[first] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[second]) * np.uint64(0xD6E8FEB86659FD93)
-        return (mixed >> np.uint64(64 - PAIR_CELLS.bit_length() + 1)).astype(np.int64)
+        words = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.vocabulary), np.uint64, len(self.vocabulary))
+        # The phrase at the start of each suffix, at first its first word. A break starts none.
+        inside = self.bwt[order].astype(np.int64) - 1
+        first, rest, counts, hashes = np.arange(1, len(words)), None, np.bincount(self.bwt, minlength=len(words))[1:], words[1:]
+        for length in range(1, longest + 1):
+            if length > 1:
+                rows = np.flatnonzero((inside >= 0) & (self.bwt > 0))
+                # The longer phrase extends two: the rest to the left, and what stands before its last word to the right.
+                rows = rows[inside[lead[rows]] >= 0]
+                found, at, counts = np.unique(inside[rows] * len(words) + self.bwt[rows], return_inverse=True, return_counts=True)
+                rest, first = np.divmod(found, len(words))
+                hashes = (words[first] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[rest]) * np.uint64(0xD6E8FEB86659FD93)
+                inside = np.full(n, -1)
+                inside[lead[rows]] = at
+            cells = (hashes >> np.uint64(65 - PHRASE_CELLS.bit_length())).astype(np.int64)
+            if max(length, 2) - 2 < len(frequent):
+                kept = frequent[max(length, 2) - 2][cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
+                # The last number stands for none, which is where -1 points.
+                inside = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1)[inside]
+                first, counts, hashes, cells = first[kept], counts[kept], hashes[kept], cells[kept]
+                rest = None if rest is None else rest[kept]
+            yield first, rest, counts, cells
 
 
 INDEX_SCHEMA = pa.schema([("lang", pa.string()), ("vocabulary", pa.list_(pa.binary())), ("bwt", pa.binary())])
@@ -145,22 +137,30 @@ def _indexes_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrase
             yield lang.as_py(), PhraseIndex(vocabulary.as_py(), np.frombuffer(bwt.as_buffer(), np.int32))
 
 
-def _pair_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, index in _indexes_in(batches):
-        for first, rest, counts in index.phrases():
-            yield pa.record_batch([pa.array(index.cells(lang, first, rest).astype(np.int32)), pa.array(counts)],
-                                  names=["cell", "n"])
+def frequent_cells(indexes: DataFrame, min_count: int) -> list[np.ndarray]:
+    """Bits of the hashed cells that are counted ``min_count`` times or more over all shards.
 
-
-def frequent_pairs(indexes: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the cells of hashed words and pairs that are counted ``min_count`` times or more over all shards."""
-    cells = indexes.mapInArrow(_pair_cells, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    bitmaps = cells.where(F.col("n") >= min_count).groupBy((F.col("cell") / BITMAP_BITS).cast("int").alias("part")).agg(
-        F.bitmap_construct_agg(F.col("cell") % BITMAP_BITS).alias("bits"))
-    out = np.zeros((PAIR_CELLS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for row in bitmaps.collect():
-        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.reshape(-1)
+    First those of words and pairs, then for each further length but the last,
+    whose phrases are few by then.
+    """
+    frequent: list[np.ndarray] = []
+    for length in range(2, LONGEST):
+        sent = indexes.sparkSession.sparkContext.broadcast(frequent)
+
+        def cells_of(batches: Iterator[pa.RecordBatch], length=length, sent=sent) -> Iterator[pa.RecordBatch]:
+            for lang, index in _indexes_in(batches):
+                for words, (_, _, counts, cells) in enumerate(index.phrases(lang, sent.value, length), 1):
+                    if words == length or length == 2:
+                        yield pa.record_batch([pa.array(cells.astype(np.int32)), pa.array(counts)], names=["cell", "n"])
+
+        cells = indexes.mapInArrow(cells_of, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        bitmaps = cells.where(F.col("n") >= min_count).groupBy((F.col("cell") / BITMAP_BITS).cast("int").alias("part")).agg(
+            F.bitmap_construct_agg(F.col("cell") % BITMAP_BITS).alias("bits"))
+        bits = np.zeros((PHRASE_CELLS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+        for row in bitmaps.collect():
+            bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        frequent.append(bits.reshape(-1))
+    return frequent
 
 
 def phrase_counts(indexes: DataFrame, min_count: int) -> DataFrame:
@@ -168,22 +168,15 @@ def phrase_counts(indexes: DataFrame, min_count: int) -> DataFrame:
 
     The total of a language has ``words`` 0.
     """
-    sent = indexes.sparkSession.sparkContext.broadcast(frequent_pairs(indexes, min_count))
+    sent = indexes.sparkSession.sparkContext.broadcast(frequent_cells(indexes, min_count))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, index in _indexes_in(batches):
-            def common(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-                cells = index.cells(lang, first, second)
-                return sent.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
-
-            out = [(b"", 0, np.count_nonzero(index.bwt))]
-            for length, (first, rest, counts) in enumerate(index.phrases(common), 1):
-                if length == 1:
-                    texts = index.vocabulary
-                    out += [(texts[w], 1, int(n)) for w, n in zip(first, counts)]
-                else:
-                    texts = [index.vocabulary[w] + b" " + texts[r] for w, r in zip(first, rest)]
-                    out += zip(texts, [length] * len(texts), counts.tolist())
+            out, texts = [(b"", 0, np.count_nonzero(index.bwt))], []
+            for length, (first, rest, counts, _) in enumerate(index.phrases(lang, sent.value, LONGEST), 1):
+                texts = [index.vocabulary[w] if rest is None else index.vocabulary[w] + b" " + texts[r]
+                         for w, r in zip(first, first if rest is None else rest)]
+                out += zip(texts, [length] * len(texts), counts.tolist())
             phrases, lengths, counts = zip(*out)
             yield pa.record_batch([pa.array([lang] * len(out), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                                    pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())],

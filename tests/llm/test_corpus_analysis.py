@@ -11,7 +11,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,9 +176,8 @@ def test_index_lists_every_phrase_with_its_count():
     rng = random.Random(2)
     words = [rng.choice([b"a", b"b", b"c", phrases.BREAK]) for _ in range(500)] + [phrases.BREAK]
     index = phrases.PhraseIndex.of_words(words)
-    for length, (first, rest, counts) in enumerate(index.phrases(lambda first, second: np.ones(len(first), bool)), 1):
-        texts = [(index.vocabulary[w], *(texts[r] if length > 2 else [index.vocabulary[r]] if length == 2 else []))
-                 for w, r in zip(first, rest)]
+    for length, (first, rest, counts, _) in enumerate(index.phrases("en", [], 4), 1):
+        texts = [(index.vocabulary[w], *(texts[r] if length > 1 else ())) for w, r in zip(first, first if rest is None else rest)]
         want = Counter(p for p in zip(*[words[i:] for i in range(length)]) if phrases.BREAK not in p)
         assert dict(zip(texts, counts.tolist())) == want
 
