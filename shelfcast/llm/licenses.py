@@ -63,12 +63,13 @@ def _whole(name: str) -> str:
     return files(__package__).joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
 
 
-def _gnu(name: str, title: str, version: str, works: Sequence[str] = ("program",), of: str = " of the License") -> tuple[str, ...]:
-    """The text of a GNU licence and the notices that name it."""
+def _gnu(name: str, title: str, version: str, works: Sequence[str] = ("program",), of: str = " of the License",
+         with_text: bool = True) -> tuple[str, ...]:
+    """The notices that name a GNU licence, and its text."""
     return (f"This work is licensed under the GNU {title}, version {version}.", *[
         f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as "
         f"published by the Free Software Foundation, either version {version}{of}, or (at your option) any later version."
-        for work in works], _whole(name))
+        for work in works], *([_whole(name)] if with_text else []))
 
 
 def _creative_commons(short: str, title: str) -> tuple[str, ...]:
@@ -97,7 +98,8 @@ TEMPLATES = {
     "LGPL-2.0": _gnu("LGPL-2.0", "Library General Public License", "2", ("library", "program")),
     "LGPL-2.1": _gnu("LGPL-2.1", "Lesser General Public License", "2.1", ("library", "program")),
     "LGPL-3.0": _gnu("LGPL-3.0", "Lesser General Public License", "3", ("library", "program")),
-    "AGPL-3.0": _gnu("AGPL-3.0", "Affero General Public License", "3"),
+    # Known by its notices only; its text differs from that of the GPL-3.0 in one section.
+    "AGPL-3.0": _gnu("AGPL-3.0", "Affero General Public License", "3", with_text=False),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
