@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, link_groups
-from shelfcast.session import materialize
+from shelfcast.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -129,8 +129,10 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("rest"))
                      for i, m in enumerate(signed)])
+    # A fingerprint becomes a row for each mask, so the few bytes are dealt to all cores first.
+    dealt = prints.select("print").repartition(shuffle_partitions(prints.sparkSession))
     return (
-        prints.select("print", F.explode(keys).alias("key"))
+        dealt.select("print", F.explode(keys).alias("key"))
         .groupBy("key.mask", "key.rest").agg(F.collect_list("print").alias("members"))
         .where(F.size("members") > 1)
         .select(F.explode(links_within(radius)("members")).alias("link"))
