@@ -13,15 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import materialize
+from shelfcast.session import materialize, shuffle_partitions
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1 << 16
 #: Documents of a source that are put in order together; the streams of larger sources are joined from such bins.
 DOCS_IN_ORDER = 10_000
+#: Slots that one row is spread out to.
+SLOTS_AT_ONCE = 1 << 14
 SPACE = r"\x20\x09-\x0D"
 
+#: How many numbers from ``begin`` to before ``end`` are smaller than ``point`` once their bits are reversed. Such a
+#: number has the same lowest k bits as the point, and then a 0 where the point has a 1, for one k: it leaves the
+#: same rest as these k bits when divided by 2^(k+1).
+SLOTS_BEFORE = """aggregate(sequence(0, bits - 1), 0L, (n, k) -> n + if(getbit(point, k) = 0, 0L,
+    (end - 1 - point % shiftleft(1L, k) + shiftleft(2L, k)) div shiftleft(2L, k)
+    - (begin - 1 - point % shiftleft(1L, k) + shiftleft(2L, k)) div shiftleft(2L, k)))"""
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
@@ -62,16 +71,22 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     The van der Corput points of 2^m slots are the numbers below 2^m with their
     bits reversed. Sources own successive ranges of these numbers, as long as
     their number of blocks, so each gets exactly its blocks. Numbers beyond the
-    last range leave their slot out.
+    last range leave their slot out. A source may own most slots, so its range
+    is dealt out in parts, and the slots before a slot are counted, not sorted.
     """
     blocks = F.ceil(F.round("target") / block_words).cast("long")
     owned = targets.withColumn("blocks", blocks).where("blocks > 0").withColumn(
         "end", F.sum("blocks").over(Window.orderBy("rank"))).withColumn(
-        "bits", F.length(F.bin(F.max("end").over(Window.partitionBy(F.lit(1))))))
-    points = owned.select("rank", "bits", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("point"))
-    slots = points.select("rank", F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10)
-                          .cast("long").alias("slot"))
-    return slots.withColumn("block", F.row_number().over(Window.partitionBy("rank").orderBy("slot")) - 1)
+        "bits", F.length(F.bin(F.max("end").over(Window.partitionBy(F.lit(1)))))).withColumn(
+        "begin", F.col("end") - F.col("blocks"))
+    parts = owned.select("rank", "bits", "begin", "end", F.explode(
+        F.sequence("begin", F.col("end") - 1, F.lit(SLOTS_AT_ONCE).cast("long"))).alias("first")).repartition(
+        shuffle_partitions(targets.sparkSession), "rank", "first")
+    points = parts.withColumn("point", F.explode(
+        F.sequence("first", F.least(F.col("first") + SLOTS_AT_ONCE, F.col("end")) - 1)))
+    return points.select(
+        F.conv(F.reverse(F.lpad(F.bin("point"), F.col("bits"), F.lit("0"))), 2, 10).cast("long").alias("slot"),
+        "rank", F.expr(SLOTS_BEFORE).alias("block"))
 
 
 def _in_stream(sized: DataFrame, targets: DataFrame) -> DataFrame:
