@@ -8,14 +8,20 @@ words of the document, the benchmark items, and the longest match around it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import materialize, remove_made
+
 WINDOW_WORDS = 10
-#: The benchmark is sent to every executor, so its size is checked first.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Text of a benchmark that is sent to every executor at once.
+PART_BYTES = 64 << 20
 
 #: Lower-cases A-Z and turns ASCII characters other than letters and digits into spaces.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -133,32 +139,25 @@ class BenchmarkSuffixes:
         return matches
 
 
-def read_benchmark(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text",
-                   window: int = WINDOW_WORDS) -> BenchmarkSuffixes:
-    """Index the benchmark for the search. A benchmark too large to send to executors is an error."""
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes of text, more than {MAX_BENCHMARK_BYTES}; search it in parts.")
-    rows = benchmark.select(F.col(item_col).cast("string"), F.coalesce(text_col, F.lit(""))).distinct().collect()
-    return BenchmarkSuffixes(sorted(((i, t.encode()) for i, t in rows), key=lambda r: (r[0] is None, r)), window)
+def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> list[DataFrame]:
+    """Split a benchmark (``item_id``, ``text``) by hash into parts of at most ``part_bytes`` of text.
 
+    A single item above that size is an error.
+    """
+    sized = benchmark.select(F.octet_length("text").alias("size"), F.xxhash64("item_id", "text").alias("hash"))
+    total, largest = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    if largest > part_bytes:
+        raise ValueError(f"A benchmark item has {largest} bytes of text, more than the {part_bytes} that are searched at once.")
+    n = -(-total // part_bytes) or 1
+    while n > 1 and sized.groupBy(F.pmod("hash", F.lit(n))).agg(F.sum("size").alias("s")).agg(F.max("s")).first()[0] > part_bytes:
+        n += -(-n // 4)
+    return [benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k) for k in range(n)]
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                            benchmark_text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """Every row of ``docs`` with a struct column ``leaks``: what it shares with the benchmark.
 
-    ``leaks`` has ``n_words``; ``n_hit``, the words inside any occurrence of a
-    window of ``window`` consecutive item words (a shorter item is one window);
-    ``item_ids`` of the items with an occurring window, sorted as strings; and
-    ``matches``, the longest verbatim matches with their word positions in item
-    and document. It replaces a column of that name; all other columns stay.
-
-    Null texts have no words. Items without words match nothing; an item without
-    an id counts for hits but not in ``item_ids``. Repeated rows of either table
-    change nothing else. Documents are not shuffled.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        read_benchmark(benchmark, item_col, benchmark_text_col, window))
+def _searcher(part: DataFrame, window: int) -> tuple[Broadcast, Callable[[Column], Column]]:
+    """Column function from text to what it shares with one part of the benchmark, and the index it uses."""
+    items = sorted(((i, t.encode()) for i, t in part.collect()), key=lambda r: (r[0] is None, r))
+    shared = part.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(items, window))
 
     @F.arrow_udf(RESULT)
     def search(texts: pa.Array) -> pa.Array:
@@ -168,7 +167,70 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str
         return pa.array(found, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
                                           ("item_ids", pa.list_(pa.string())), ("matches", pa.list_(match))]))
 
-    return docs.withColumn("leaks", search.asNondeterministic()(F.col(text_col)))
+    return shared, search.asNondeterministic()
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """One ``leaks`` for each ``row`` from those of all parts.
+
+    The matches of a part cover exactly the words that it hits, so the words
+    hit by all parts are those under the union of their matches.
+    """
+    earlier = Window.partitionBy("row").orderBy("word", F.desc("n_words"), "item_id", "item_word").rowsBetween(
+        Window.unboundedPreceding, -1)
+    end = F.col("word") + F.col("n_words")
+    matches = found.select("row", F.inline("leaks.matches")).withColumn(
+        "covered", F.coalesce(F.max(end).over(earlier), F.lit(0))).where(end > F.col("covered"))
+    by_place = F.array_sort(F.collect_list(F.struct("word", F.struct("item_id", "item_word", "word", "n_words").alias("match"))))
+    spans = matches.groupBy("row").agg(
+        F.sum(end - F.greatest("word", "covered")).alias("n_hit"), by_place["match"].alias("matches"))
+    rows = found.groupBy("row").agg(
+        F.max("leaks.n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("leaks.item_ids")))).alias("item_ids"))
+    none = F.array().cast("array<struct<item_id: string, item_word: bigint, word: bigint, n_words: bigint>>")
+    return rows.join(spans, "row", "left").select("row", F.struct(
+        "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), "item_ids",
+        F.coalesce("matches", none).alias("matches")).alias("leaks"))
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                            benchmark_text_col: str = "text", window: int = WINDOW_WORDS,
+                            part_bytes: int = PART_BYTES) -> DataFrame:
+    """Every row of ``docs`` with a struct column ``leaks``: what it shares with the benchmark.
+
+    ``leaks`` has ``n_words``; ``n_hit``, the words inside any occurrence of a
+    window of ``window`` consecutive item words (a shorter item is one window);
+    ``item_ids`` of the items with an occurring window, sorted as strings; and
+    ``matches``, long verbatim matches that cover these words from left to right,
+    with their word positions in item and document. It replaces a column of that
+    name; all other columns stay.
+
+    Null texts have no words. Items without words match nothing; an item without
+    an id counts for hits but not in ``item_ids``. Repeated rows of either table
+    change nothing else.
+
+    The benchmark is sent to the executors in parts of at most ``part_bytes`` of
+    text. With one part, documents are not shuffled. With more, the documents are
+    written once, searched for each part in turn, and joined with what was found.
+    """
+    items = benchmark.select(F.col(item_col).cast("string").alias("item_id"),
+                             F.coalesce(benchmark_text_col, F.lit("")).alias("text")).distinct()
+    parts = benchmark_parts(items, part_bytes)
+    if len(parts) == 1:
+        return docs.withColumn("leaks", _searcher(parts[0], window)[1](F.col(text_col)))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "leaks"]
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("doc")), "documents_by_row")
+    found = []
+    for k, part in enumerate(parts):
+        shared, search = _searcher(part, window)
+        leaks = numbered.select("row", search(F.col("doc")[text_col]).alias("leaks"))
+        # The first part gives the number of words of every document.
+        found.append(materialize(leaks if k == 0 else leaks.where("leaks.n_hit > 0"), "benchmark_part"))
+        shared.destroy()
+    merged = materialize(_merged(reduce(DataFrame.union, found)), "benchmark_leaks")
+    for part in found:
+        remove_made(part)
+    return numbered.join(merged, "row").select("doc.*", "leaks")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
