@@ -15,6 +15,7 @@ from shelfcast.operators.forecasts import (
     forecast_for_requests, latest_model_forecasts as resolve_latest, pairs_scored_by_all, scored_rows,
 )
 from shelfcast.operators.monthly import monthly_from_raw
+from shelfcast.operators.recalibration import recalibrate
 from shelfcast.queries import common
 from shelfcast.queries.sql_common import (
     CLOSED_MONTH, ITEM_AND_SHOP_GROUPS, LATEST_CLOSED, LATEST_FORECASTS, SCORED, histogram_sql)
@@ -283,3 +284,10 @@ SELECT CASE grouping_id(category_id, city) WHEN 0 THEN 'category_city' WHEN 1 TH
             ELSE 'total' END AS level,
        category_id, city, count(*) AS n, sum(yhat) AS forecast, sum(y) AS actual
 FROM s GROUP BY CUBE (category_id, city) HAVING count(*) > 0"""
+
+
+def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecasts of the month after the history, corrected by how earlier ones compared with demand."""
+    scored = materialize(_scored(spark, data_dir).select("model", "yhat", "y"), "scored_forecasts")
+    coming = resolve_latest(read_table(spark, data_dir, "month_34_forecasts")).where("yhat is not null")
+    return recalibrate(scored, coming.select("model", *C.PAIR, "yhat"))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast import config as C
 from shelfcast.functions.dates import calendar_month, calendar_year, month_cos, month_sin
 from shelfcast.functions.numeric import clip
-from shelfcast.operators import cleaning, features, panel as P, profiling
+from shelfcast.operators import cleaning, features, launches, panel as P, profiling
 from shelfcast.operators import context as ctx
 from shelfcast.operators.monthly import forecast_horizon as horizon_of, horizon_values
 from shelfcast.queries import common
-from shelfcast.queries.sql_common import CLEAN_SALES, ITEM_AND_SHOP_GROUPS, MONTHLY, PANEL, TYPED_SALES
-from shelfcast.session import run_dir
+from shelfcast.queries.sql_common import CLEAN_SALES, ITEM_AND_SHOP_GROUPS, MONTHLY, PAIRS, PANEL, TYPED_SALES
+from shelfcast.session import materialize, run_dir
 from shelfcast.sources.manifest import write_manifest
 from shelfcast.sources.tables import read_item_categories, read_shop_cities
 
@@ -502,3 +502,23 @@ SELECT shop_id, item_id, interval, cv2,
             WHEN round(interval, 6) < 1.32 THEN CASE WHEN round(cv2, 6) < 0.49 THEN 'smooth' ELSE 'erratic' END
             WHEN round(cv2, 6) < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS demand_class
 FROM i"""
+
+
+def forecast_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for requested items that were never sold, from earlier launches; written as a table."""
+    return materialize(launches.forecast_new_items(
+        common.monthly(spark, data_dir), P.requested_pairs(common.requests(spark, data_dir)),
+        read_item_categories(spark, data_dir)), "new_item_forecasts")
+
+
+FORECAST_NEW_ITEMS_SQL = f"""WITH {MONTHLY}, {PAIRS}, {ITEM_AND_SHOP_GROUPS},
+firsts AS (SELECT item_id, min(date_block_num) AS first FROM monthly GROUP BY 1),
+launches AS (SELECT f.item_id, first, category_id FROM firsts f LEFT JOIN categories c USING (item_id) WHERE first > 0),
+new AS (SELECT p.shop_id, p.item_id, category_id,
+               category_id IN (SELECT category_id FROM launches WHERE category_id IS NOT NULL) AS own
+        FROM pairs p ANTI JOIN firsts f USING (item_id) LEFT JOIN categories c USING (item_id))
+SELECT n.shop_id, n.item_id, n.category_id, count(l.item_id) AS n_launches,
+       coalesce(sum(coalesce(m.item_cnt_month, 0.0)) / count(l.item_id), 0.0) AS forecast
+FROM new n LEFT JOIN launches l ON l.category_id = n.category_id OR n.own IS NOT TRUE
+LEFT JOIN monthly m ON m.item_id = l.item_id AND m.date_block_num = l.first AND m.shop_id = n.shop_id
+GROUP BY 1, 2, 3"""

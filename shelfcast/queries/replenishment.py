@@ -16,6 +16,7 @@ from shelfcast.functions.numeric import clip
 from shelfcast.operators import replenishment as R
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.forecasts import latest_model_forecasts, scored_rows
+from shelfcast.operators.transfers import stock_transfers
 from shelfcast.queries import common
 from shelfcast.queries.evaluation import BASELINE, HURDLE, _both_models_last_month, _last_month, _latest
 from shelfcast.queries.sql_common import LATEST_CLOSED, SCORED, histogram_sql
@@ -168,3 +169,56 @@ t AS (SELECT l.shop_id, l.item_id, yhat, r.item_id IS NOT NULL AS priority,
       LEFT JOIN ranked r ON r.item_id = l.item_id AND before < 0.8 * total
       WHERE model = 'hurdle_gbt' AND yhat IS NOT NULL)
 SELECT shop_id, item_id, priority, safety_stock, least(greatest(yhat + safety_stock, 0.0), 20.0) AS target FROM t"""
+
+
+def policy_cost_by_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost and fill rate of both policies at service levels from 0.90 to 0.99."""
+    return R.cost_by_service_level(_model_rows(spark, data_dir))
+
+
+POLICY_COST_BY_SERVICE_LEVEL_SQL = f"""WITH {_MODEL_ROWS},
+sig AS (SELECT policy, stddev_pop(y - forecast) AS sigma FROM rows GROUP BY 1),
+levels(target_service_level, z) AS (VALUES (0.90, 1.2816), (0.95, 1.6449), (0.97, 1.8808), (0.99, 2.3263)),
+o AS (SELECT policy, target_service_level, y,
+             greatest(on_hand, least(greatest(forecast + z * sigma, 0.0), 20.0)) AS available
+      FROM rows JOIN sig USING (policy) CROSS JOIN levels)
+SELECT policy, target_service_level::DOUBLE AS target_service_level,
+       sum(available - least(available, y)) + 4.0 * sum(y - least(available, y)) AS total_cost,
+       sum(least(available, y)) / (sum(y) + 1e-9) AS fill_rate
+FROM o GROUP BY 1, 2"""
+
+
+def plan_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move between shops before the next month's order, written as a table.
+
+    The stock target is the stored forecast of the month after the history with
+    the usual safety stock; last month's demand stands for the stock on hand.
+    """
+    history, coming = (latest_model_forecasts(read_table(spark, data_dir, name)).where(
+        (F.col("model") == HURDLE) & F.col("yhat").isNotNull()) for name in ("model_forecasts", "month_34_forecasts"))
+    monthly = common.monthly(spark, data_dir)
+    last = monthly.where(F.col(C.MONTH) == _last_month(monthly))
+    seen = scored_rows(history.where(F.col(C.MONTH) == _last_month(monthly)), last)
+    safety = seen.agg(F.coalesce(F.stddev_pop(F.col("y") - F.col("yhat")), F.lit(0.0)) * C.z_for_service_level(C.SERVICE_LEVEL))
+    target = clip(F.col("yhat") + safety.scalar(), C.CLIP_LO, C.CLIP_HI)
+    gap = F.round(F.coalesce(F.col(C.TARGET), F.lit(0.0)) - target, 6)
+    gaps = coming.select(*C.PAIR, "yhat").join(last.select(*C.PAIR, C.TARGET), list(C.PAIR), "left").select(*C.PAIR, gap.alias("gap"))
+    return materialize(stock_transfers(gaps), "stock_transfers")
+
+
+PLAN_STOCK_TRANSFERS_SQL = f"""WITH {SCORED}, {LATEST_CLOSED},
+sig AS (SELECT coalesce(stddev_pop(y - yhat), 0.0) AS sigma FROM scored
+        WHERE model = 'hurdle_gbt' AND date_block_num = (SELECT max(date_block_num) FROM monthly)),
+gaps AS (SELECT l.shop_id, l.item_id,
+                round(coalesce(item_cnt_month, 0.0) - least(greatest(yhat + 1.6449 * sigma, 0.0), 20.0), 6) AS gap
+         FROM latest_34 l CROSS JOIN sig
+         LEFT JOIN monthly m ON m.shop_id = l.shop_id AND m.item_id = l.item_id
+                            AND m.date_block_num = (SELECT max(date_block_num) FROM monthly)
+         WHERE model = 'hurdle_gbt' AND yhat IS NOT NULL),
+whole AS (SELECT *, CASE WHEN gap > 0 THEN floor(gap) ELSE ceil(-gap) END::BIGINT AS u FROM gaps),
+queue AS (SELECT *, sum(u) OVER (PARTITION BY item_id, gap > 0 ORDER BY u DESC, shop_id ROWS UNBOUNDED PRECEDING) AS upto
+          FROM whole WHERE u > 0)
+SELECT g.item_id, g.shop_id AS from_shop, t.shop_id AS to_shop,
+       (least(g.upto, t.upto) - greatest(g.upto - g.u, t.upto - t.u))::BIGINT AS units
+FROM queue g JOIN queue t ON g.item_id = t.item_id AND g.gap > 0 AND t.gap < 0
+WHERE least(g.upto, t.upto) > greatest(g.upto - g.u, t.upto - t.u)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from shelfcast import config as C
 from shelfcast.config import BoostingParams
-from shelfcast.operators import backtest, evaluation, profiling, replenishment
+from shelfcast.operators import backtest, evaluation, launches, profiling, recalibration, replenishment, transfers
 from shelfcast.operators import model as M
 from shelfcast.plans import stages
 from shelfcast.queries import common, models
@@ -132,3 +132,52 @@ def test_demand_class_of_each_scored_month_by_hand(spark):
                                    "model string, date_block_num int, shop_id long, item_id long, yhat double")
     got = {r["date_block_num"]: tuple(r)[2:] for r in evaluation.rmse_by_demand_class(latest, monthly).collect()}
     assert got == {0: ("no_sales", 1, 1.0, 2.0), 2: ("smooth", 1, 3.0, 2.0), 5: ("intermittent", 1, 3.0, 8.0), 6: ("lumpy", 1, 3.0, 4.0)}
+
+
+def test_transfers_serve_the_largest_first(spark):
+    # Item 1: shops 5 and 2 give 4 each (2 first), 9 gives 1; shop 7 lacks 6, shop 3 lacks 2, shop 4 lacks 2.
+    gaps = [(5, 1, 4.9), (2, 1, 4.0), (9, 1, 1.2), (7, 1, -5.1), (4, 1, -2.0), (3, 1, -1.5), (6, 1, 0.9), (8, 1, 0.0),
+            (1, 2, 3.0), (2, 2, None), (1, 3, -2.0), (1, 4, 2.0), (2, 4, -0.000001)]
+    got = transfers.stock_transfers(spark.createDataFrame(gaps, "shop_id long, item_id long, gap double")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 7, 4), (1, 5, 3, 2), (1, 5, 7, 2), (1, 9, 4, 1), (4, 1, 2, 1)]
+
+
+def test_new_items_follow_earlier_launches_by_hand(spark):
+    # Item 1 was sold from the start. Items 2 and 3 of category 7 and item 4 without one are launches.
+    monthly = spark.createDataFrame([(0, 1, 1, 9.0), (3, 1, 2, 4.0), (3, 2, 2, 2.0), (4, 1, 2, 20.0), (5, 1, 3, 1.0), (6, 2, 4, 3.0)],
+                                    "date_block_num int, shop_id long, item_id long, item_cnt_month double")
+    categories = spark.createDataFrame([(1, 8), (2, 7), (3, 7), (10, 7), (11, 8)], "item_id long, category_id long")
+    pairs = spark.createDataFrame([(s, i) for s in (1, 2, 3) for i in (1, 10, 11, 12)], "shop_id long, item_id long")
+    got = {(r["shop_id"], r["item_id"]): tuple(r)[2:] for r in launches.forecast_new_items(monthly, pairs, categories).collect()}
+    assert got == {
+        (1, 10): (7, 2, 2.5), (2, 10): (7, 2, 1.0), (3, 10): (7, 2, 0.0),
+        **{(s, i): (c, 3, pytest.approx(f)) for i, c in ((11, 8), (12, None)) for s, f in ((1, 5 / 3), (2, 5 / 3), (3, 0.0))}}
+    none = launches.forecast_new_items(monthly.limit(0), pairs, categories).collect()
+    assert len(none) == 12 and all((r["n_launches"], r["forecast"]) == (0, 0.0) for r in none)
+
+
+def pooled(points):
+    """Non-decreasing least-squares fit of (x, y) by pooling neighbours: the x in order and their values."""
+    blocks = []
+    for x in sorted({x for x, _ in points}):
+        own = [y for other, y in points if other == x]
+        blocks.append([[x], sum(own), len(own)])
+        while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
+            xs, total, n = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + xs, blocks[-1][1] + total, blocks[-1][2] + n]
+    return [x for xs, _, _ in blocks for x in xs], [total / n for xs, total, n in blocks for _ in xs]
+
+
+def test_recalibration_matches_pooled_neighbours(spark):
+    rng = np.random.default_rng(3)
+    seen = {m: [(round(float(x), 1), float(rng.poisson(bias * x))) for x in rng.uniform(0, 9, 300)] for m, bias in (("a", 0.5), ("b", 1.6))}
+    coming = [(m, i, float(x)) for m in ("a", "b", "new") for i, x in enumerate(rng.uniform(-1, 11, 80))]
+    got = recalibration.recalibrate(
+        spark.createDataFrame([(m, *p) for m, part in seen.items() for p in part], "model string, yhat double, y double"),
+        spark.createDataFrame(coming, "model string, item_id long, yhat double")).collect()
+    assert len(got) == len(coming)
+    for r in got:
+        if r["model"] == "new":
+            assert r["calibrated"] is None
+        else:
+            assert r["calibrated"] == pytest.approx(np.interp(r["yhat"], *pooled(seen[r["model"]])))
