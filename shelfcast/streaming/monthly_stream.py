@@ -30,6 +30,13 @@ def _as_pattern(source: str) -> str:
     return source
 
 
+def read_sales_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH, schema=None) -> DataFrame:
+    """Daily sale files at ``source`` as a stream; their schema is read from them unless it is given."""
+    if schema is None:
+        schema = spark.read.parquet(source).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(source))
+
+
 def start_monthly_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                          schema=None):
     """Start the streaming roll-up from Parquet files at ``source`` into ``out``.
@@ -38,9 +45,7 @@ def start_monthly_stream(spark: SparkSession, source: str, out: str, files_per_b
     ``out/table`` the result. It processes everything available and stops;
     started again, it goes on where it stopped.
     """
-    if schema is None:
-        schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(source))
+    stream = read_sales_stream(spark, source, files_per_batch, schema)
     store, written = f"{out}/table", {}
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

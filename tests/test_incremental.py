@@ -15,6 +15,7 @@ from shelfcast.plans import stages
 from shelfcast.queries.ingest import (
     UPSERT_MONTHLY_DEMAND_SQL, read_quarantine, store_daily_sales, upsert_monthly_demand)
 from shelfcast.sources.tables import read_daily_sales, read_requests
+from shelfcast.streaming import reorder_stream
 from shelfcast.streaming.monthly_stream import monthly_demand_stream, read_stream_result, start_monthly_stream
 
 
@@ -170,3 +171,22 @@ def test_rows_that_share_the_committed_load_time_are_not_lost(spark, scratch_dir
     assert inc.merge_new_sales(spark, spark.createDataFrame([*first, row(3, 6), row(4, 7)], schema), store) == 1
     got = inc.stored_monthly_demand(spark, store).first()
     assert (got["item_cnt_month"], got["price_mean"], got["n_rows"]) == (10.0, 10.0, 4)
+
+
+def test_reorder_watch_corrects_earlier_days_and_restarts(spark, scratch_dir):
+    # Made up for the test: deliveries of one month, the second with a late row of the 2nd and a return.
+    deliveries = [
+        [("02.11.2018", 1, 7, "3"), ("5.11.2018", 1, 7, "4"), ("05.11.2018", 2, 8, "1"), ("05.12.2018", 1, 7, "90")],
+        [("02.11.2018", 1, 7, "3"), ("09.11.2018", 1, 7, "-8"), ("03.11.2018", 9, 7, "50"), ("31.11.2018", 1, 7, "50")]]
+    source, out = f"{scratch_dir}/sales", f"{scratch_dir}/watch"
+    forecasts = spark.createDataFrame([(1, 7, 3.5), (2, 7, 2.0), (2, 8, 1.0), (1, 9, 0.5)], "shop_id long, item_id long, yhat double")
+    results = []
+    for rows in [*deliveries, []]:
+        spark.createDataFrame([(d, 34, s, i, "10.0", u) for d, s, i, u in rows],
+                              "date string, date_block_num int, shop_id long, item_id long, item_price string, item_cnt_day string"
+                              ).coalesce(1).write.mode("append").parquet(source)
+        reorder_stream.start_day_totals(spark, source, out, reorder_stream.WATCHED_MONTH).awaitTermination()
+        alerts = reorder_stream.reorder_alerts(forecasts, reorder_stream.read_day_totals(spark, out)).collect()
+        results.append({r["item_id"]: (r["forecast"], r["units"], r["overtaken_on"] and r["overtaken_on"].day) for r in alerts})
+    assert results[0] == {7: (5.5, 7.0, 5), 8: (1.0, 1.0, None), 9: (0.5, 0.0, None)}
+    assert results[1] == results[2] == {7: (5.5, 2.0, 2), 8: (1.0, 1.0, None), 9: (0.5, 0.0, None)}

@@ -6,9 +6,9 @@ import pytest
 
 import oracle
 from shelfcast.queries import evaluation, ingest, preparation, profiling, replenishment
-from shelfcast.streaming import monthly_stream
+from shelfcast.streaming import monthly_stream, reorder_stream
 
-MODULES = (preparation, profiling, evaluation, replenishment, ingest, monthly_stream)
+MODULES = (preparation, profiling, evaluation, replenishment, ingest, monthly_stream, reorder_stream)
 
 # Query name -> (function, SQL), from the constants beside each query.
 CASES = {}
